@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions import json_fields as J
+from candlewick.functions.rows import keep_where
 from candlewick.session import configure
 
 KEPT = "kept"
@@ -77,13 +78,14 @@ def clean_ticks(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``keep`` names input columns to carry along (such as ``partition`` and
     ``offset``), placed before the tick columns. Unreadable messages are dropped.
     """
-    fields = with_message_fields(messages)
-    return fields.filter(
+    fields = with_message_fields(messages).select(*keep, "_obj", "symbol", "price", "event_time")
+    readable = (
         F.col("_obj")
         & F.col("symbol").isNotNull()
         & F.col("price").isNotNull()
         & F.col("event_time").isNotNull()
-    ).select(
+    )
+    return keep_where(fields, readable).select(
         *keep,
         "symbol",
         "price",
@@ -99,12 +101,9 @@ def classify_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFram
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages the cleaning rule drops: ``partition, offset, value, reason``."""
-    fields = with_message_fields(messages)
-    return (
-        fields.withColumn("reason", outcome_column())
-        .filter(F.col("reason") != KEPT)
-        .select("partition", "offset", F.col("_text").alias("value"), "reason")
-    )
+    fields = with_message_fields(messages).withColumn("reason", outcome_column())
+    dropped = fields.select("partition", "offset", F.col("_text").alias("value"), "reason")
+    return keep_where(dropped, F.col("reason") != KEPT)
 
 
 def extract_fields(messages: DataFrame) -> DataFrame:

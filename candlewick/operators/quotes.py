@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions import json_fields as J
+from candlewick.functions.rows import keep_where
 from candlewick.session import configure
 
 OK = "ok"
@@ -49,32 +50,19 @@ def with_decoded(responses: DataFrame) -> DataFrame:
 
 def decode_quotes(responses: DataFrame) -> DataFrame:
     """Good responses as ticks: ``response_id, symbol, price decimal(38,18), event_time``."""
-    return (
-        with_decoded(responses)
-        .filter(F.col("outcome") == OK)
-        .select("response_id", "symbol", "price", "event_time")
-    )
+    decoded = with_decoded(responses).select("response_id", "symbol", "price", "event_time", "outcome")
+    return keep_where(decoded, F.col("outcome") == OK).drop("outcome")
 
 
 def quote_rejects(responses: DataFrame) -> DataFrame:
     """Bad responses with the first failing check: ``response_id, error``."""
-    return (
-        with_decoded(responses)
-        .filter(F.col("outcome") != OK)
-        .select("response_id", F.col("outcome").alias("error"))
-    )
+    decoded = with_decoded(responses).select("response_id", F.col("outcome").alias("error"))
+    return keep_where(decoded, F.col("error") != OK)
 
 
 def split_quotes(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both routes of one decoding: ``(ticks, rejects)``."""
-    decoded = with_decoded(responses)
-    ticks = decoded.filter(F.col("outcome") == OK).select(
-        "response_id", "symbol", "price", "event_time"
-    )
-    rejects = decoded.filter(F.col("outcome") != OK).select(
-        "response_id", F.col("outcome").alias("error")
-    )
-    return ticks, rejects
+    return decode_quotes(responses), quote_rejects(responses)
 
 
 def message_value(symbol: Column, price: Column, event_time: Column) -> Column:
@@ -112,11 +100,11 @@ def error_hourly(responses: DataFrame) -> DataFrame:
 
 def symbol_mismatch(responses: DataFrame) -> DataFrame:
     """Good responses naming another symbol than the one requested (exact comparison)."""
-    return (
-        with_decoded(responses)
-        .filter((F.col("outcome") == OK) & (F.col("symbol") != F.col("requested_symbol")))
-        .select("response_id", "requested_symbol", "symbol", "fetched_at")
+    decoded = with_decoded(responses).select(
+        "response_id", "requested_symbol", "symbol", "fetched_at", "outcome"
     )
+    mismatch = (F.col("outcome") == OK) & (F.col("symbol") != F.col("requested_symbol"))
+    return keep_where(decoded, mismatch).drop("outcome")
 
 
 def quote_ticks_for_candles(ticks: DataFrame) -> DataFrame:
