@@ -21,8 +21,8 @@ MAX_EPOCH_MS = 253402300799999
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 PLAIN_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 DIGITS_WITH_FRACTION = r"^[0-9]+(\.[0-9]*)?$"
-JSON_OBJECT_START = r"^[ \t\r\n]*\{"
-NUMERIC_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
+# Characters JSON allows around values.
+JSON_BLANKS = " \t\r\n"
 
 
 def parse(text: Column) -> Column:
@@ -31,8 +31,12 @@ def parse(text: Column) -> Column:
 
 
 def is_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is valid JSON whose top-level value is an object."""
-    return parsed.isNotNull() & F.coalesce(F.regexp_like(text, F.lit(JSON_OBJECT_START)), F.lit(False))
+    """True when ``text`` is valid JSON whose top-level value is an object.
+
+    Valid JSON is an object exactly when its first non-blank character is ``{``.
+    """
+    first = F.substring(F.ltrim(text, F.lit(JSON_BLANKS)), 1, 1)
+    return parsed.isNotNull() & (first == F.lit("{"))
 
 
 def field(parsed: Column, name: str) -> Column:
@@ -51,7 +55,7 @@ def as_text(parsed: Column, name: str) -> Column:
 
 
 def _is_numeric(type_name: Column) -> Column:
-    return F.regexp_like(type_name, F.lit(NUMERIC_TYPE))
+    return type_name.isin("BIGINT", "DOUBLE") | type_name.startswith("DECIMAL")
 
 
 def message_symbol(parsed: Column) -> Column:
