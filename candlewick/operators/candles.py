@@ -233,6 +233,30 @@ def reconcile(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     )
 
 
+def dropped_per_window(streamed: DataFrame, complete: DataFrame) -> DataFrame:
+    """Streamed final candles with ``dropped_ticks``: ticks the complete (batch) candle
+    counts but the stream did not, per window.
+
+    Windows whose every tick was dropped appear with NULL prices and a zero count.
+    """
+    s = streamed.select(*CANDLE_COLUMNS)
+    c = complete.select("symbol", "window_start", F.col("window_end").alias("_end"),
+                        F.col("trade_count").alias("_all"))
+    joined = s.join(c, ["symbol", "window_start"], "full_outer")
+    counted = F.coalesce(F.col("trade_count"), F.lit(0))
+    return joined.select(
+        "window_start",
+        F.coalesce("window_end", "_end").alias("window_end"),
+        "symbol",
+        "open_price",
+        "high_price",
+        "low_price",
+        "close_price",
+        counted.alias("trade_count"),
+        (F.coalesce(F.col("_all"), counted) - counted).alias("dropped_ticks"),
+    )
+
+
 def merge_candles(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Keyed merge on (symbol, window_start): an update replaces the stored candle."""
     updates = updates.select(*CANDLE_COLUMNS)

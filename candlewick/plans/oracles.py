@@ -13,9 +13,9 @@ from __future__ import annotations
 
 # Typed ticks of tick_messages under the cleaning rule: JSON objects only, the
 # last value of a repeated key, strict types per field, times in years 1-9999.
-CLEAN_TICKS_CTE = r"""
+_CLEAN_TICKS_TEMPLATE = r"""
 _msg AS (
-  SELECT row_number() OVER () AS _rid, *, try(decode(value)) AS _text FROM tick_messages
+  SELECT row_number() OVER () AS _rid, *, {text} AS _text FROM {source}
 ),
 _obj AS (
   SELECT _rid, _text::JSON AS _j FROM _msg
@@ -62,6 +62,10 @@ clean AS (
 )
 """
 
+CLEAN_TICKS_CTE = _CLEAN_TICKS_TEMPLATE.format(text="try(decode(value))", source="tick_messages")
+# The same rule over the raw archive, whose values are already text.
+CLEAN_RAW_ARCHIVE_CTE = _CLEAN_TICKS_TEMPLATE.format(text="value", source="raw_archive")
+
 # Final candles of candle_log: the largest trade_count per (symbol, window_start).
 FINAL_CANDLES_CTE = r"""
 _ranked AS (
@@ -401,7 +405,26 @@ SELECT coalesce(s.symbol, r.symbol) AS symbol, coalesce(s.window_start, r.window
 FROM final s FULL OUTER JOIN rc r ON s.symbol = r.symbol AND s.window_start = r.window_start
 """
 
+SYMBOL_TICK_COUNTS_SQL = _with(CLEAN_TICKS_CTE) + """
+SELECT symbol, count(*) AS ticks, max(event_time) AS last_event_time FROM clean GROUP BY symbol
+"""
+
+MESSAGE_QUALITY_TOTALS_SQL = _with(CLEAN_TICKS_CTE) + """
+SELECT "partition", outcome, count(*) AS messages FROM _outcome GROUP BY 1, 2
+"""
+
+RECOMPUTED_MINUTE_CANDLES_SQL = _with(TICKS_CTE) + _ohlc("ticks", "1 minute", order="event_timestamp")
+
+RAW_ARCHIVE_CANDLES_SQL = _with(CLEAN_RAW_ARCHIVE_CTE) + f"""
+SELECT window_start, window_end, symbol, open_price, high_price, low_price, close_price, trade_count
+FROM ({_ohlc("clean", "1 minute")}) c
+"""
+
 ORACLES = {
+    "symbol_tick_counts": SYMBOL_TICK_COUNTS_SQL,
+    "message_quality_totals": MESSAGE_QUALITY_TOTALS_SQL,
+    "recomputed_minute_candles": RECOMPUTED_MINUTE_CANDLES_SQL,
+    "raw_archive_candles": RAW_ARCHIVE_CANDLES_SQL,
     "clean_tick_messages": CLEAN_TICK_MESSAGES_SQL,
     "message_quarantine": MESSAGE_QUARANTINE_SQL,
     "ohlc_candles_1m": OHLC_CANDLES_1M_SQL,
