@@ -4,14 +4,14 @@ A keyed table is a Parquet folder partitioned by a coarse column (such as the
 hour of ``window_start``). An upsert
 
 1. writes the updates to a staging table under the shared working folder,
-2. reads back only the target partitions the updates touch (partition pruning),
+2. reads back only the target partitions the updates touch (static partition pruning),
 3. keeps the stored rows whose key is not updated and adds the updates, writes
    that to a second staging table, and
 4. replaces just those partitions in the target with Spark's dynamic partition
    overwrite.
 
-Each step reads only staged data or untouched partitions, so the target is never
-read and overwritten by the same job. Re-running an upsert with the same updates
+The final write reads only the staged merge, so no job both reads and
+overwrites the same target files. Re-running an upsert with the same updates
 gives the same table, which makes it safe under ``foreachBatch`` retries.
 """
 
@@ -61,9 +61,10 @@ def upsert(
         return
     current = spark.read.parquet(path)
     if partition_by:
-        touched = staged.select(partition_by).distinct()
-        # A semi join on the partition column prunes the scan to touched partitions.
-        current = current.join(touched, partition_by, "left_semi")
+        # The partitions one batch of updates touches: a short list (a few hours of
+        # candles), so it is fetched and given to the scan as literal partition filters.
+        touched = [r[0] for r in staged.select(partition_by).distinct().collect()]
+        current = current.filter(F.col(partition_by).isin(touched))
     kept = current.select(*cols).join(staged.select(*key), list(key), "left_anti")
     merged = kept.unionByName(staged)
     merged.write.mode("overwrite").parquet(f"{staging}/merged")
@@ -81,5 +82,6 @@ def read_keyed(spark: SparkSession, path: str, partition_by: str | None = None)
 
 
 def hour_partition(df: DataFrame, time_col: str = "window_start") -> DataFrame:
-    """Add the ``part_hour`` partition column (UTC hour of ``time_col`` as text)."""
-    return df.withColumn("part_hour", F.date_format(F.date_trunc("hour", time_col), "yyyyMMddHH"))
+    """Add the ``part_hour`` partition column: the UTC hour of ``time_col`` as yyyyMMddHH."""
+    hour = F.date_format(F.date_trunc("hour", time_col), "yyyyMMddHH").cast("bigint")
+    return df.withColumn("part_hour", hour)
