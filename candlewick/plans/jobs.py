@@ -74,6 +74,16 @@ def tick_table_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/price_ticks")
 
 
+def load_ticks_jdbc(ticks: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
+    """Append clean ticks to a relational serving table in its order and types.
+
+    The table has no key, so the load is at-least-once; a NULL fails the write.
+    """
+    from candlewick.sources import jdbc
+
+    jdbc.append(serving.conform_ticks(ticks), url, table, properties)
+
+
 def tick_table_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the serving table with its distinct rows, as a new table version.
 

@@ -1,8 +1,8 @@
 """Structured Streaming jobs over the tick topic and the quote landing folder.
 
 Every query has its own checkpoint, so it restarts where it stopped. Stateful
-queries keep their state in the session's state store (configure RocksDB for
-many keys); lake sinks commit files together with source offsets; keyed
+queries keep their state in the session's state store (RocksDB under
+``build_session``); lake sinks commit files together with source offsets; keyed
 tables are upserted per micro-batch through :mod:`candlewick.sources.keyed`,
 which is idempotent, so a retried batch cannot double rows.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candlewick.operators import analysis, audits, candles, cleaning, quotes
-from candlewick.sources import keyed
+from candlewick.sources import jdbc, keyed
 from candlewick.sources.lake import lake_stream, raw_values
 
 CANDLE_KEY = ["symbol", "window_start"]
@@ -95,6 +95,35 @@ def candle_upsert(
     )
 
 
+def candle_jdbc(
+    messages: DataFrame,
+    url: str,
+    table: str,
+    checkpoint: str,
+    staging_table: str | None = None,
+    properties: dict[str, str] | None = None,
+    trigger: dict | None = None,
+    size: str = "1 minute",
+    watermark: str = "2 minutes",
+) -> StreamingQuery:
+    """Deliver each micro-batch of candles to a relational table over JDBC.
+
+    With ``staging_table`` every batch is merged on (symbol, window_start), so a
+    window revised by several batches, or a retried batch, ends as one row.
+    Without it every revision is appended, which keeps the full revision log.
+    """
+    stream = candle_stream(messages, size, watermark).select(*candles.CANDLE_COLUMNS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if staging_table:
+            jdbc.upsert(batch, url, table, CANDLE_KEY, staging_table, properties)
+        else:
+            jdbc.append(batch, url, table, properties)
+
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return _trigger(writer.foreachBatch(write), trigger).start()
+
+
 def candle_revisions(
     messages: DataFrame,
     path: str,

@@ -27,3 +27,44 @@ def test_upsert_replaces_by_key_and_is_idempotent(spark):
     assert rows == [("A", t, 3.0, 2), ("B", t, 2.0, 1), ("C", t, 4.0, 1)]
     jdbc.append(spark.createDataFrame([("D", t, 5.0, 1)], schema), url, "candles")
     assert jdbc.read(spark, url, "candles").count() == 4
+
+
+def test_stream_delivers_upserted_candles_over_jdbc(spark):
+    import os
+    import tempfile
+
+    from candlewick.sources import topic
+    from candlewick.streaming import jobs
+    from test_streams import BATCHES, _land
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{folder}/in")
+    _land(spark, f"{folder}/in", BATCHES)
+    url = f"jdbc:derby:memory:s{uuid.uuid4().hex[:8]};create=true"
+    cols = ('"window_start" TIMESTAMP NOT NULL, "window_end" TIMESTAMP NOT NULL, "symbol" VARCHAR(64) NOT NULL, '
+            '"open_price" DOUBLE NOT NULL, "high_price" DOUBLE NOT NULL, "low_price" DOUBLE NOT NULL, '
+            '"close_price" DOUBLE NOT NULL, "trade_count" BIGINT NOT NULL')
+    jdbc.execute(spark, url, [
+        f'CREATE TABLE candles ({cols}, PRIMARY KEY ("symbol", "window_start"))',
+        f"CREATE TABLE stage ({cols})",
+        f"CREATE TABLE log ({cols})",
+    ])
+    def src():
+        return topic.read_landed(spark, f"{folder}/in", max_files_per_trigger=1)
+    jobs.candle_jdbc(src(), url, "candles", f"{folder}/ck1", staging_table="stage",
+                     trigger={"availableNow": True}).awaitTermination()
+    jobs.candle_jdbc(src(), url, "log", f"{folder}/ck2", trigger={"availableNow": True}).awaitTermination()
+    assert jdbc.read(spark, url, "candles").count() == 6
+    assert jdbc.read(spark, url, "log").count() == 8
+
+
+def test_tick_load_fails_on_null(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from candlewick.plans import jobs
+
+    url = f"jdbc:derby:memory:n{uuid.uuid4().hex[:8]};create=true"
+    ticks = spark.createDataFrame([("A", None, 1, None)], "symbol string, price double, event_time bigint, event_timestamp timestamp")
+    with pytest.raises((PySparkException, Exception)):
+        jobs.load_ticks_jdbc(ticks, url, "ticks")
