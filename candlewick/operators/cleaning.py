@@ -36,10 +36,10 @@ TICK_COLUMNS = ["symbol", "price", "event_time", "event_timestamp"]
 
 
 def value_text(df: DataFrame) -> Column:
-    """The message value as text, whether the column holds bytes or a string."""
+    """The message value as UTF-8 text; invalid byte sequences become U+FFFD."""
     value = df["value"]
     if dict(df.dtypes)["value"] == "binary":
-        return value.cast("string")
+        return F.make_valid_utf8(value.cast("string"))
     return value
 
 

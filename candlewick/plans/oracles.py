@@ -420,7 +420,62 @@ SELECT window_start, window_end, symbol, open_price, high_price, low_price, clos
 FROM ({_ohlc("clean", "1 minute")}) c
 """
 
+DEDUP_MESSAGES_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp", timestampType
+FROM tick_messages
+"""
+
+LAKE_BACKFILL_JOB_SQL = RAW_ARCHIVE_CANDLES_SQL
+
+CANDLE_TABLE_REBUILD_SQL = _with(FINAL_CANDLES_CTE, TICKS_CTE) + f"""
+, rc AS ({_ohlc("ticks", "1 minute", order="event_timestamp")})
+SELECT window_start, window_end, symbol, open_price, high_price, low_price, close_price, trade_count FROM rc
+UNION ALL
+SELECT f.* FROM final f ANTI JOIN rc ON f.symbol = rc.symbol AND f.window_start = rc.window_start
+"""
+
+TICK_TABLE_LOAD_SQL = _with(CLEAN_TICKS_CTE) + """
+SELECT event_time, event_timestamp, symbol, price FROM clean
+"""
+
+TICK_TABLE_DEDUP_SQL = _with(TICKS_CTE) + """
+SELECT DISTINCT event_time, event_timestamp, symbol, price FROM ticks
+"""
+
+TICK_TABLE_MERGE_SQL = _with(CLEAN_TICKS_CTE, TICKS_CTE) + """
+SELECT DISTINCT * FROM (
+  SELECT event_time, event_timestamp, symbol, price FROM ticks
+  UNION ALL
+  SELECT event_time, event_timestamp, symbol, price FROM clean
+)
+"""
+
+CLUSTERED_TICK_LAYOUT_SQL = _with(TICKS_CTE) + """
+SELECT event_time, event_timestamp, symbol, price, CAST(event_timestamp AS DATE) AS day FROM ticks
+"""
+
+CLUSTERED_RANGE_SCAN_SQL = _with(TICKS_CTE) + """
+, s AS (SELECT symbol FROM ticks GROUP BY symbol ORDER BY count(*) DESC, symbol ASC LIMIT 1),
+  d AS (SELECT date_trunc('day', min(event_timestamp)) + INTERVAL 1 DAY AS t_from FROM ticks)
+SELECT t.event_time, t.event_timestamp, t.symbol, t.price
+FROM ticks t, s, d
+WHERE t.symbol = s.symbol AND t.event_timestamp >= d.t_from AND t.event_timestamp < d.t_from + INTERVAL 1 DAY
+ORDER BY t.event_timestamp
+"""
+
+# Job results, checked against the tables the jobs write and read back.
+JOB_ORACLES = {
+    "lake_backfill_job": LAKE_BACKFILL_JOB_SQL,
+    "candle_table_rebuild": CANDLE_TABLE_REBUILD_SQL,
+    "tick_table_load": TICK_TABLE_LOAD_SQL,
+    "tick_table_dedup": TICK_TABLE_DEDUP_SQL,
+    "tick_table_merge": TICK_TABLE_MERGE_SQL,
+    "clustered_tick_layout": CLUSTERED_TICK_LAYOUT_SQL,
+    "clustered_range_scan": CLUSTERED_RANGE_SCAN_SQL,
+}
+
 ORACLES = {
+    "dedup_messages": DEDUP_MESSAGES_SQL,
     "symbol_tick_counts": SYMBOL_TICK_COUNTS_SQL,
     "message_quality_totals": MESSAGE_QUALITY_TOTALS_SQL,
     "recomputed_minute_candles": RECOMPUTED_MINUTE_CANDLES_SQL,
@@ -465,3 +520,8 @@ ORACLES = {
     "hourly_volatility": HOURLY_VOLATILITY_SQL,
     "candle_reconcile_ticks": CANDLE_RECONCILE_TICKS_SQL,
 }
+
+# The clean rule over distinct messages, as a deduplicating clean lake yields.
+CLEAN_DISTINCT_MESSAGES_CTE = _CLEAN_TICKS_TEMPLATE.format(
+    text="try(decode(value))", source="(SELECT DISTINCT * FROM tick_messages) AS distinct_messages"
+)

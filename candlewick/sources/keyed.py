@@ -65,7 +65,7 @@ def upsert(
         # candles), so it is fetched and given to the scan as literal partition filters.
         touched = [r[0] for r in staged.select(partition_by).distinct().collect()]
         current = current.filter(F.col(partition_by).isin(touched))
-    kept = current.select(*cols).join(staged.select(*key), list(key), "left_anti")
+    kept = current.select(*cols).join(staged.select(*key), list(key), "left_anti").select(*cols)
     merged = kept.unionByName(staged)
     merged.write.mode("overwrite").parquet(f"{staging}/merged")
     result = spark.read.parquet(f"{staging}/merged")
