@@ -11,7 +11,7 @@ def keep_where(df: DataFrame, condition: Column) -> DataFrame:
 
     Catalyst pushes a filter below the projections it depends on and inlines
     their expressions, so a filter on fields parsed from JSON would parse the
-    text once per reference. A filter cannot pass a generator: ``inline`` over a
+    text once per use of a field. A filter cannot pass a generator: ``inline`` over a
     one-element array (or NULL, which yields no row) keeps the parse in its own
     projection, evaluated once per row.
     """

@@ -10,7 +10,6 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlewick.operators import analysis, audits, candles, cleaning, quotes, sketches, serving
 from candlewick.plans import params

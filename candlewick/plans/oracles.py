@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB that states what the batch queries return.
+"""DuckDB SQL that states what the batch queries and jobs return.
 
 Each statement reads the landed tables registered as views under their own
 names (``tick_messages``, ``quote_responses``, ``price_ticks``, ``candle_log``)

@@ -1,4 +1,4 @@
-"""Every query with reference SQL matches it row for row, on two data sets."""
+"""Every query with DuckDB SQL matches it row for row, on two data sets."""
 
 from __future__ import annotations
 
