@@ -267,14 +267,52 @@ def merge_candles(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def moving_close(candles: DataFrame, span: int = 5) -> DataFrame:
-    """Mean close over each candle and up to ``span - 1`` candles before it, per symbol."""
-    w = Window.partitionBy("symbol").orderBy("window_start").rowsBetween(-(span - 1), 0)
-    return candles.select(
+    """Mean close over each candle and up to ``span - 1`` candles before it, per symbol.
+
+    The window runs per (symbol, UTC day), never over a symbol's whole history.
+    Each day gets the last ``span - 1`` candles before it as carried-in rows: a
+    day's tail (at most ``span - 1`` candles) is summarised per (symbol, day), and
+    the tails of the ``span - 1`` previous non-empty days, which always hold
+    enough candles, are gathered with a window over those one-row summaries.
+    """
+    k = span - 1
+    base = candles.select("symbol", "window_start", "close_price").withColumn(
+        "_day", F.to_date("window_start")
+    )
+    by_day_desc = Window.partitionBy("symbol", "_day").orderBy(F.col("window_start").desc())
+    tails = (
+        base.withColumn("_r", F.row_number().over(by_day_desc))
+        .filter(F.col("_r") <= k)
+        .groupBy("symbol", "_day")
+        .agg(F.collect_list(F.struct("window_start", "close_price")).alias("_tail"))
+    )
+    prev_days = Window.partitionBy("symbol").orderBy("_day").rowsBetween(-k, -1)
+    carry = tails.select(
         "symbol",
-        "window_start",
-        "close_price",
-        F.avg("close_price").over(w).alias("ma_close"),
-        F.count(F.lit(1)).over(w).cast("int").alias("candles_used"),
+        "_day",
+        # The last k of the sorted tails (slice from the end of the reversed array).
+        F.reverse(
+            F.slice(F.reverse(F.array_sort(F.flatten(F.collect_list("_tail").over(prev_days)))), 1, k)
+        ).alias("_carry"),
+    )
+    carried = carry.select(
+        "symbol", "_day", F.explode("_carry").alias("_c")
+    ).select(
+        "symbol", "_day", "_c.window_start", "_c.close_price", F.lit(True).alias("_carried")
+    )
+    rows = base.withColumn("_carried", F.lit(False)).unionByName(carried)
+    w = Window.partitionBy("symbol", "_day").orderBy("window_start").rowsBetween(-k, 0)
+    return (
+        rows.select(
+            "symbol",
+            "window_start",
+            "close_price",
+            "_carried",
+            F.avg("close_price").over(w).alias("ma_close"),
+            F.count(F.lit(1)).over(w).cast("int").alias("candles_used"),
+        )
+        .filter(~F.col("_carried"))
+        .drop("_carried")
     )
 
 

@@ -34,6 +34,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     )
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def upsert(
     updates: DataFrame,
     path: str,
@@ -58,6 +64,7 @@ def upsert(
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
+        _remove(spark, f"{staging}/updates")
         return
     current = spark.read.parquet(path)
     if partition_by:
@@ -73,6 +80,9 @@ def upsert(
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
     writer.parquet(path)
+    # The two staging tables were written by this call and are no longer read.
+    _remove(spark, f"{staging}/updates")
+    _remove(spark, f"{staging}/merged")
 
 
 def read_keyed(spark: SparkSession, path: str, partition_by: str | None = None) -> DataFrame:

@@ -96,3 +96,25 @@ def test_rollup_of_minutes_equals_hourly_candles(spark):
         r = rolled[k]
         assert (r["open_price"], r["high_price"], r["low_price"], r["close_price"], r["trade_count"]) == (
             h["open_price"], h["high_price"], h["low_price"], h["close_price"], h["trade_count"])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    minutes=st.lists(st.integers(min_value=0, max_value=8 * 1440), min_size=1, max_size=40, unique=True),
+    symbols=st.lists(st.sampled_from(["A", "B"]), min_size=40, max_size=40),
+)
+def test_moving_close_crosses_day_boundaries(spark, minutes, symbols):
+    import datetime as dt
+
+    start = dt.datetime(2025, 2, 3)
+    rows = [(symbols[i], start + dt.timedelta(minutes=m), float(m % 11)) for i, m in enumerate(minutes)]
+    df = spark.createDataFrame(rows, "symbol string, window_start timestamp, close_price double")
+    got = {(r["symbol"], r["window_start"]): (r["ma_close"], r["candles_used"])
+           for r in candles.moving_close(df, 5).collect()}
+    for sym in {"A", "B"}:
+        series = sorted((w, c) for s, w, c in rows if s == sym)
+        for i, (w, _) in enumerate(series):
+            window = [c for _, c in series[max(0, i - 4): i + 1]]
+            ma, used = got[(sym, w)]
+            assert used == len(window)
+            assert math.isclose(ma, sum(window) / len(window))
