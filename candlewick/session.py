@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -64,14 +65,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared working folder, as named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, staging tables and lineage cuts live below it, so that
-    they survive the loss of any executor. Raises if the session names none.
+    they survive the loss of any executor. In local mode, where the machine's own
+    disk is the shared disk, a fresh temporary folder is used when the session
+    names none; on a cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a shared folder for working files")
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return spark.sparkContext.getCheckpointDir()
+    raise ValueError("set spark.checkpoint.dir to a shared folder for working files")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
