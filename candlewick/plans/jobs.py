@@ -95,22 +95,33 @@ def tick_table_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/price_ticks")
 
 
-def merge_ticks(spark: SparkSession, table: DataFrame, new_rows: DataFrame, target: str) -> DataFrame:
-    """Write the merged table (distinct stored rows plus rows not yet held) to ``target``."""
-    serving.merged_ticks(table, new_rows).write.parquet(target)
-    return spark.read.parquet(target)
+def insert_missing_ticks(spark: SparkSession, table: str, new_rows: DataFrame, staging: str) -> DataFrame:
+    """Append to the table at ``table`` only the rows it does not hold yet.
+
+    The missing rows are staged first, then appended, so the job never reads and
+    writes the table's files at once; with nothing missing nothing is written.
+    """
+    inserts = serving.rows_to_insert(spark.read.parquet(table), new_rows)
+    inserts.write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
+    if staged.limit(1).count():
+        staged.write.mode("append").parquet(table)
+    return spark.read.parquet(table)
 
 
 def tick_table_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the topic's clean ticks into the serving table, then merge again.
 
-    Each merge writes a new table version holding every distinct row of the
-    table plus the new rows it did not hold; the second run inserts nothing.
+    The serving rows are first loaded, without repeats, into a table of this
+    job; each merge appends only the clean ticks that table does not hold, so the
+    second run inserts nothing.
     """
     root = new_work_dir(spark, "tick-merge")
+    table = f"{root}/price_ticks"
+    serving.dedup_ticks(read_table(spark, folder, PRICE_TICKS)).write.parquet(table)
     new_rows = serving.conform_ticks(cleaning.clean_ticks(read_table(spark, folder, MESSAGES)))
-    first = merge_ticks(spark, read_table(spark, folder, PRICE_TICKS), new_rows, f"{root}/v1")
-    return merge_ticks(spark, first, new_rows, f"{root}/v2")
+    insert_missing_ticks(spark, table, new_rows, f"{root}/_inserts1")
+    return insert_missing_ticks(spark, table, new_rows, f"{root}/_inserts2")
 
 
 def quote_ingest(spark: SparkSession, responses: DataFrame, root: str, topic: str) -> DataFrame:

@@ -178,10 +178,25 @@ def board_upsert(
     staging_root: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep a small running board (one row per key) in a table, upserted per batch."""
+    """Keep a running board in a table keyed on ``key``, upserted per batch."""
     return upsert_each_batch(board, table, key, checkpoint, staging_root, trigger=trigger)
 
 
+def board_snapshot(board: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep a small running board (one row per key) as a table rewritten each trigger.
+
+    Complete output mode hands every trigger the whole board, whose size is the
+    key count (symbols, or partitions times outcomes), so one overwrite per
+    trigger is cheaper than a keyed merge and just as idempotent.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(table)
+
+    writer = board.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    return _trigger(writer.foreachBatch(write), trigger).start()
+
+
 def latest_price_board(messages: DataFrame) -> DataFrame:
     """Running latest price per symbol (state: one row per symbol)."""
     return analysis.latest_per_symbol(cleaning.clean_ticks(messages))
