@@ -9,7 +9,7 @@ row per non-empty bucket) looked up with an equi-join. Results are exact.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,13 +21,15 @@ def previous_row(
     order: Sequence[str],
     bucket: Column,
     carry: Sequence[str],
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``carry``: the value in the row just before,
     per ``key`` in ``order``; NULL for the key's first row.
 
     ``bucket`` must be non-decreasing along ``order`` within a key (such as the
     minute of the first order column). Ties in ``order`` are broken by the
-    ``carry`` columns so that the result is deterministic.
+    ``carry`` columns so that the result is deterministic. ``stage``, if given,
+    materialises the windowed rows, which three branches read.
     """
     sort_cols = list(order) + [c for c in carry if c not in order]
     b = df.withColumn("_bucket", bucket)
@@ -35,6 +37,8 @@ def previous_row(
     b = b.withColumn("_rn", F.row_number().over(in_bucket))
     for c in carry:
         b = b.withColumn(f"prev_{c}", F.lag(c).over(in_bucket))
+    if stage:
+        b = stage(b)
 
     # Last row of every non-empty bucket, then the bucket before each bucket.
     last = b.groupBy(key, "_bucket").agg(

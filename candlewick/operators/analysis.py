@@ -6,7 +6,7 @@ empty symbol is a series of its own. Time buckets are UTC.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -139,10 +139,14 @@ def daily_candles(ticks: DataFrame) -> DataFrame:
     return ohlc(ticks, "1 day", order="event_timestamp")
 
 
-def with_previous_tick(ticks: DataFrame) -> DataFrame:
+Stage = Callable[[DataFrame], DataFrame]
+
+
+def with_previous_tick(ticks: DataFrame, stage: Stage | None = None) -> DataFrame:
     """Each tick with the price and time of the symbol's tick just before it.
 
     Order is event time, then price; repeated ticks are neighbours of each other.
+    ``stage`` materialises the intermediate rows that several branches read.
     """
     return previous_row(
         ticks,
@@ -150,12 +154,13 @@ def with_previous_tick(ticks: DataFrame) -> DataFrame:
         order=["event_time", "price"],
         bucket=F.floor(F.col("event_time") / F.lit(60_000)),
         carry=["event_time", "price"],
+        stage=stage,
     )
 
 
-def price_spikes(ticks: DataFrame, threshold: float = 0.05) -> DataFrame:
+def price_spikes(ticks: DataFrame, threshold: float = 0.05, stage: Stage | None = None) -> DataFrame:
     """Ticks whose price moves more than ``threshold`` from the previous tick's price."""
-    with_prev = with_previous_tick(ticks)
+    with_prev = with_previous_tick(ticks, stage)
     change = F.col("price") / F.col("prev_price") - 1
     return with_prev.filter(
         (F.col("prev_price") > 0)
@@ -172,7 +177,7 @@ def price_spikes(ticks: DataFrame, threshold: float = 0.05) -> DataFrame:
     )
 
 
-def sessions(ticks: DataFrame, gap_ms: int = 5 * 60_000) -> DataFrame:
+def sessions(ticks: DataFrame, gap_ms: int = 5 * 60_000, stage: Stage | None = None) -> DataFrame:
     """Split each symbol's ticks into sessions separated by pauses longer than ``gap_ms``.
 
     A tick opens a session when it is the symbol's first or follows its previous
@@ -180,7 +185,7 @@ def sessions(ticks: DataFrame, gap_ms: int = 5 * 60_000) -> DataFrame:
     time, found as the latest opening at or before each tick (a running max
     computed per bucket with a carry-over, like the previous-tick lookup).
     """
-    with_prev = with_previous_tick(ticks)
+    with_prev = with_previous_tick(ticks, stage)
     opens = with_prev.withColumn(
         "_open",
         F.col("prev_event_time").isNull()
@@ -188,6 +193,8 @@ def sessions(ticks: DataFrame, gap_ms: int = 5 * 60_000) -> DataFrame:
     )
     bucket = F.floor(F.col("event_time") / F.lit(60_000))
     opens = opens.withColumn("_bucket", bucket)
+    if stage:
+        opens = stage(opens)
     # Latest session opening inside each bucket, then carried across buckets.
     # Among ticks at the same time, the one opening a session sorts first.
     w_in = (

@@ -123,20 +123,20 @@ def quality_totals(messages: DataFrame) -> DataFrame:
     return classified.groupBy("partition", "outcome").agg(F.count(F.lit(1)).alias("messages"))
 
 
-def late_ticks(messages: DataFrame, delay_ms: int = 2 * 60_000, window_ms: int = 60_000) -> DataFrame:
-    """Clean ticks a shared watermark may drop, judged in arrival (file) order.
+def in_arrival_order(messages: DataFrame) -> DataFrame:
+    """Clean ticks with ``_row``, increasing in file order, and ``_split``, the input split.
 
-    ``bound`` is the largest event time among all earlier clean rows minus the
-    delay. A tick is listed when its window end is at or before the bound. The
-    running maximum is exact and parallel: each input split computes its own
-    running maximum, and a prefix maximum over per-split summaries (one row per
-    split) carries the earlier splits in.
+    ``monotonically_increasing_id`` puts the split index in the upper 31 bits and
+    the row's position in the split below, so ``_row`` follows file order.
     """
     ticks = clean_ticks(messages, keep=["partition", "offset"]).withColumn(
         "_row", F.monotonically_increasing_id()
     )
-    # monotonically_increasing_id puts the split index in the upper 31 bits.
-    ticks = ticks.withColumn("_split", F.shiftright("_row", 33))
+    return ticks.withColumn("_split", F.shiftright("_row", 33))
+
+
+def late_ticks_in_order(ticks: DataFrame, delay_ms: int = 2 * 60_000, window_ms: int = 60_000) -> DataFrame:
+    """:func:`late_ticks` over ticks that already carry ``_row`` and ``_split``."""
     w_in = Window.partitionBy("_split").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     ticks = ticks.withColumn("_max_in", F.max("event_time").over(w_in))
     splits = ticks.groupBy("_split").agg(F.max("event_time").alias("_split_max"))
@@ -155,6 +155,18 @@ def late_ticks(messages: DataFrame, delay_ms: int = 2 * 60_000, window_ms: int =
     )
 
 
+def late_ticks(messages: DataFrame, delay_ms: int = 2 * 60_000, window_ms: int = 60_000) -> DataFrame:
+    """Clean ticks a shared watermark may drop, judged in arrival (file) order.
+
+    ``bound`` is the largest event time among all earlier clean rows minus the
+    delay. A tick is listed when its window end is at or before the bound. The
+    running maximum is exact and parallel: each input split computes its own
+    running maximum, and a prefix maximum over per-split summaries (one row per
+    split) carries the earlier splits in.
+    """
+    return late_ticks_in_order(in_arrival_order(messages), delay_ms, window_ms)
+
+
 def time_mismatch(ticks: DataFrame) -> DataFrame:
     """Serving-table rows whose epoch milliseconds disagree with their timestamp."""
     diff = F.unix_millis("event_timestamp") - F.col("event_time")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import analysis, audits, candles, cleaning, quotes, sketches, serving
 from candlewick.plans import params
+from candlewick.sources.lake import staged
 from candlewick.sources.tables import (
     CANDLE_LOG,
     MESSAGES,
@@ -163,12 +164,12 @@ def latest_price_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Ticks moving more than 5% from the symbol's previous tick."""
-    return analysis.price_spikes(_clean(spark, folder), 0.05)
+    return analysis.price_spikes(_clean(spark, folder), 0.05, stage=staged)
 
 
 def feed_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions of activity per symbol separated by pauses over 5 minutes."""
-    return analysis.sessions(_clean(spark, folder), 5 * 60_000)
+    return analysis.sessions(_clean(spark, folder), 5 * 60_000, stage=staged)
 
 
 def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +189,8 @@ def future_tick_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_tick_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Clean ticks a two-minute watermark may drop, in arrival order."""
-    return audits.late_ticks(_messages(spark, folder))
+    ordered = staged(audits.in_arrival_order(_messages(spark, folder)), "arrival-order")
+    return audits.late_ticks_in_order(ordered)
 
 
 def symbol_key_mismatch(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from candlewick.operators.cleaning import value_text
+from candlewick.session import new_work_dir
+
+
+def staged(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared working folder and read it back.
+
+    Use it where one intermediate result feeds several branches of a plan: each
+    branch then scans the written columns instead of recomputing the result
+    (a JSON parse, say) once per branch, and the lineage is cut at a copy that
+    survives the loss of any executor.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def raw_values(messages: DataFrame) -> DataFrame:

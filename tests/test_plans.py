@@ -36,3 +36,14 @@ def test_candles_shuffle_once_and_read_one_column(spark, sf001):
     plan = _plan(batch.ohlc_candles_1m(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "ReadSchema: struct<value:binary>" in plan
+
+
+def test_previous_tick_window_is_bucketed_not_per_symbol(spark):
+    from candlewick.operators import analysis
+
+    # Made-up ticks of one hot symbol spread over many minutes.
+    rows = [("HOT", float(i), 1738540800000 + i * 7_000) for i in range(2000)]
+    df = spark.createDataFrame(rows, "symbol string, price double, event_time bigint")
+    plan = _plan(analysis.with_previous_tick(df))
+    windows = [line for line in plan.splitlines() if "hashpartitioning(symbol" in line]
+    assert windows and all("_bucket" in line for line in windows)
