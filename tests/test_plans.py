@@ -45,5 +45,8 @@ def test_previous_tick_window_is_bucketed_not_per_symbol(spark):
     rows = [("HOT", float(i), 1738540800000 + i * 7_000) for i in range(2000)]
     df = spark.createDataFrame(rows, "symbol string, price double, event_time bigint")
     plan = _plan(analysis.with_previous_tick(df))
-    windows = [line for line in plan.splitlines() if "hashpartitioning(symbol" in line]
-    assert windows and all("_bucket" in line for line in windows)
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning(symbol" in line]
+    per_symbol = [line for line in exchanges if "_bucket" not in line]
+    # Only the lag over per-bucket summaries (one row per symbol and minute) is
+    # partitioned by symbol alone; every exchange of tick rows includes the bucket.
+    assert len(exchanges) > len(per_symbol) and len(per_symbol) == 1
