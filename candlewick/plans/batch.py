@@ -2,7 +2,9 @@
 
 Each function takes a session and the folder holding ``tick_messages``,
 ``quote_responses``, ``raw_archive``, ``price_ticks`` and ``candle_log`` and
-returns a lazy DataFrame; nothing runs until the caller acts on it.
+returns a DataFrame. Most are lazy. The few whose plans read one intermediate
+result in several branches write it first under the shared working folder, and
+the series queries derive their default parameters with one small aggregate.
 """
 
 from __future__ import annotations
