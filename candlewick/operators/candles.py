@@ -149,6 +149,29 @@ def rollup(candles: DataFrame, size: str = "1 hour") -> DataFrame:
     )
 
 
+def daily_returns(daily: DataFrame) -> DataFrame:
+    """Close-to-close log return of each daily candle against the day just before.
+
+    Both closes must be above zero and not NaN. The previous day is found with an
+    equi-join on (symbol, day - 1), so no window spans a symbol's history.
+    """
+    day = daily.select("symbol", F.to_date("window_start").alias("day"), "close_price")
+    prev = day.select(
+        "symbol", F.date_add("day", 1).alias("day"), F.col("close_price").alias("prev_close")
+    )
+    ok = (
+        (F.col("close_price") > 0) & (F.col("prev_close") > 0)
+        & ~F.isnan("close_price") & ~F.isnan("prev_close")
+    )
+    return day.join(prev, ["symbol", "day"]).filter(ok).select(
+        "symbol",
+        "day",
+        "prev_close",
+        "close_price",
+        F.log(F.col("close_price") / F.col("prev_close")).alias("log_return"),
+    )
+
+
 def sanity_problems(candles: DataFrame) -> DataFrame:
     """Candle rows breaking a candle law, with the first failing check as ``problem``.
 

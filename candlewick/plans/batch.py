@@ -285,6 +285,17 @@ def candle_rollup_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return candles.rollup(final.filter(candles.is_minute_candle(final)), "1 hour")
 
 
+def candle_rollup_5m(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-minute candles rolled up from final minute candles."""
+    final = _final(spark, folder)
+    return candles.rollup(final.filter(candles.is_minute_candle(final)), "5 minutes")
+
+
+def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily close-to-close log returns per symbol from the serving ticks."""
+    return candles.daily_returns(analysis.daily_candles(read_table(spark, folder, PRICE_TICKS)))
+
+
 def candle_sanity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Candle rows that break a candle law, with the first failing check."""
     return candles.sanity_problems(read_table(spark, folder, CANDLE_LOG))

@@ -358,6 +358,22 @@ SELECT symbol, date_trunc('hour', window_start) AS window_start, date_trunc('hou
 FROM mf GROUP BY symbol, date_trunc('hour', window_start)
 """
 
+CANDLE_ROLLUP_5M_SQL = _with(FINAL_CANDLES_CTE) + _MINUTE_FINAL + """
+SELECT symbol, time_bucket(INTERVAL 5 MINUTE, window_start, TIMESTAMP '1970-01-01') AS window_start,
+  time_bucket(INTERVAL 5 MINUTE, window_start, TIMESTAMP '1970-01-01') + INTERVAL 5 MINUTE AS window_end,
+  arg_min(open_price, window_start) AS open_price, max(high_price) AS high_price, min(low_price) AS low_price,
+  arg_max(close_price, window_start) AS close_price, sum(trade_count)::BIGINT AS trade_count, count(*) AS minutes
+FROM mf GROUP BY symbol, time_bucket(INTERVAL 5 MINUTE, window_start, TIMESTAMP '1970-01-01')
+"""
+
+DAILY_RETURNS_SQL = _with(TICKS_CTE) + f"""
+, d AS (SELECT symbol, CAST(window_start AS DATE) AS day, close_price FROM ({_ohlc("ticks", "1 day", order="event_timestamp")}) x)
+SELECT a.symbol, a.day, b.close_price AS prev_close, a.close_price, ln(a.close_price / b.close_price) AS log_return
+FROM d a JOIN d b ON a.symbol = b.symbol AND b.day = a.day - 1
+WHERE a.close_price > 0 AND b.close_price > 0
+  AND NOT (CAST(a.close_price AS VARCHAR) = 'nan') AND NOT (CAST(b.close_price AS VARCHAR) = 'nan')
+"""
+
 CANDLE_SANITY_CHECK_SQL = """
 WITH c AS (
   SELECT window_start AT TIME ZONE 'UTC' AS window_start, window_end AT TIME ZONE 'UTC' AS window_end,
@@ -516,6 +532,8 @@ ORACLES = {
     "candle_series": CANDLE_SERIES_SQL,
     "candle_rollup_hourly": CANDLE_ROLLUP_HOURLY_SQL,
     "candle_sanity_check": CANDLE_SANITY_CHECK_SQL,
+    "candle_rollup_5m": CANDLE_ROLLUP_5M_SQL,
+    "daily_returns": DAILY_RETURNS_SQL,
     "close_moving_average": CLOSE_MOVING_AVERAGE_SQL,
     "hourly_volatility": HOURLY_VOLATILITY_SQL,
     "candle_reconcile_ticks": CANDLE_RECONCILE_TICKS_SQL,
