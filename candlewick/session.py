@@ -50,6 +50,8 @@ def build_session(
         # local RocksDB and is checkpointed, instead of living on the JVM heap.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        # Each micro-batch checkpoints only the state changes, not a full snapshot.
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
         **REQUIRED_CONF,
     }
