@@ -40,6 +40,22 @@ def _remove(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def _partitioned_writer(df: DataFrame, partition_by: str | None):
+    """An overwriting writer that replaces only the partitions present in ``df``.
+
+    Rows are first gathered by partition value, so each partition is written as
+    one file by one task instead of one small file per task and partition.
+    """
+    if not partition_by:
+        return df.write.mode("overwrite")
+    return (
+        df.repartition(partition_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_by)
+    )
+
+
 def upsert(
     updates: DataFrame,
     path: str,
@@ -60,10 +76,7 @@ def upsert(
     updates.write.mode("overwrite").parquet(f"{staging}/updates")
     staged = spark.read.parquet(f"{staging}/updates")
     if not _exists(spark, path):
-        writer = staged.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
+        _partitioned_writer(staged, partition_by).parquet(path)
         _remove(spark, f"{staging}/updates")
         return
     current = spark.read.parquet(path)
@@ -76,10 +89,7 @@ def upsert(
     merged = kept.unionByName(staged)
     merged.write.mode("overwrite").parquet(f"{staging}/merged")
     result = spark.read.parquet(f"{staging}/merged")
-    writer = result.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-    writer.parquet(path)
+    _partitioned_writer(result, partition_by).parquet(path)
     # The two staging tables were written by this call and are no longer read.
     _remove(spark, f"{staging}/updates")
     _remove(spark, f"{staging}/merged")
