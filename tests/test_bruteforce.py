@@ -147,3 +147,22 @@ def test_distinct_symbols_within_five_percent(spark, sf001):
     for r in got:
         assert r["rows"] == rows[r["hour"]]
         assert abs(r["symbols"] - len(hours[r["hour"]])) <= 0.05 * len(hours[r["hour"]])
+
+
+def test_delay_percentiles_within_one_percent_of_rank(spark, sf001, messages):
+    delays = defaultdict(list)
+    for m in messages:
+        tick = _clean(_text(m["value"]))
+        if tick is None:
+            continue
+        ts = m["timestamp"]
+        broker_ms = (int(ts.timestamp()) * 1000) + ts.microsecond // 1000
+        delays[ts.replace(minute=0, second=0, microsecond=0, tzinfo=None)].append(broker_ms - tick[2])
+    got = batch.ingest_delay_quantiles(spark, sf001).collect()
+    assert len(got) == len(delays)
+    for r in got:
+        values = sorted(delays[r["hour"]])
+        assert r["ticks"] == len(values)
+        for q, v in ((0.5, r["p50"]), (0.95, r["p95"]), (0.99, r["p99"])):
+            lo, hi = bisect.bisect_left(values, v), bisect.bisect_right(values, v)
+            assert lo - 0.01 * len(values) - 1 <= q * len(values) <= hi + 0.01 * len(values) + 1
