@@ -26,17 +26,6 @@ CANDLE_COLUMNS = [
     "close_price",
     "trade_count",
 ]
-# The order in which the stream and the batch queries return candles.
-OHLC_COLUMNS = [
-    "symbol",
-    "open_price",
-    "high_price",
-    "low_price",
-    "close_price",
-    "trade_count",
-    "window_start",
-    "window_end",
-]
 PRICE_COLUMNS = ["open_price", "high_price", "low_price", "close_price"]
 
 
@@ -280,15 +269,6 @@ def dropped_per_window(streamed: DataFrame, complete: DataFrame) -> DataFrame:
     )
 
 
-def merge_candles(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Keyed merge on (symbol, window_start): an update replaces the stored candle."""
-    updates = updates.select(*CANDLE_COLUMNS)
-    kept = stored.select(*CANDLE_COLUMNS).join(
-        updates.select("symbol", "window_start"), ["symbol", "window_start"], "left_anti"
-    )
-    return kept.unionByName(updates)
-
-
 def moving_close(candles: DataFrame, span: int = 5) -> DataFrame:
     """Mean close over each candle and up to ``span - 1`` candles before it, per symbol.
 

@@ -32,9 +32,6 @@ NO_SYMBOL = "no_symbol"
 BAD_PRICE = "bad_price"
 BAD_TIME = "bad_time"
 
-TICK_COLUMNS = ["symbol", "price", "event_time", "event_timestamp"]
-
-
 def value_text(df: DataFrame) -> Column:
     """The message value as UTF-8 text; invalid byte sequences become U+FFFD."""
     value = df["value"]

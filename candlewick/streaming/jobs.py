@@ -170,18 +170,6 @@ def minute_avg_upsert(
     )
 
 
-def board_upsert(
-    board: DataFrame,
-    table: str,
-    key: Sequence[str],
-    checkpoint: str,
-    staging_root: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Keep a running board in a table keyed on ``key``, upserted per batch."""
-    return upsert_each_batch(board, table, key, checkpoint, staging_root, trigger=trigger)
-
-
 def board_snapshot(board: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep a small running board (one row per key) as a table rewritten each trigger.
 
