@@ -42,6 +42,32 @@ def read_topic(
     return reader.load()
 
 
+def read_topic_range(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    ending_offsets: str = "latest",
+    min_partitions: int | None = None,
+) -> DataFrame:
+    """Read a bounded offset range of a Kafka topic as a batch DataFrame, for backfills.
+
+    Offsets take Kafka's JSON form (``{"topic":{"0":42}}``) or ``earliest``/``latest``;
+    the columns are those of the stream, so every cleaning and candle job applies.
+    """
+    configure(spark)
+    reader = (
+        spark.read.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .option("endingOffsets", ending_offsets)
+    )
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    return reader.load()
+
+
 def read_landed(
     spark: SparkSession,
     path: str,
