@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -81,10 +80,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder path under the shared working folder."""
+    """A unique path for a new folder under the shared working folder.
+
+    The folder itself is made by whatever Spark job writes to it, on the file
+    system that the path belongs to.
+    """
     root = shared_dir(spark)
     sep = "" if root.endswith("/") else "/"
-    path = f"{root}{sep}{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}{sep}{name}-{uuid.uuid4().hex[:12]}"

@@ -20,7 +20,7 @@ def staged(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def raw_values(messages: DataFrame) -> DataFrame:
