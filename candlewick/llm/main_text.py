@@ -108,8 +108,11 @@ class _Blocks(HTMLParser):
 
 def main_text(html: str | None) -> str:
     """The content blocks of a page in order, one to a line; empty for NULL and pages without text."""
-    page = _Blocks()
-    page.feed(html or "")
+    page, html = _Blocks(), html or ""
+    last = html.rfind("<")
+    if last > html.rfind(">") and html[last + 1 : last + 2] not in " \n":
+        html = html[:last]  # the page was cut off inside a tag
+    page.feed(html)
     page.close()
     page.end_block()
     if not page.blocks:
