@@ -19,29 +19,42 @@ MAX_EPOCH_MS = 253402300799999
 
 # Texts accepted as numbers inside JSON strings.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# More decimal places than decimal(38,18) holds, other than zeros.
+TOO_FINE = r"\.[0-9]{18}0*[1-9]"
 PLAIN_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 DIGITS_WITH_FRACTION = r"^[0-9]+(\.[0-9]*)?$"
 # Characters JSON allows around values.
 JSON_BLANKS = " \t\r\n"
 
 
+# Stands behind a text while it is parsed, to tell whether the text ended where its value did.
+END_MARK = "~end~"
+
+
 def parse(text: Column) -> Column:
-    """JSON text to a VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """JSON text to a VARIANT for the functions below; NULL when the text is not valid JSON.
+
+    Spark's parser stops after the first value and ignores what follows. So the text
+    is parsed as the first item of an array whose second item is a mark: text after
+    the value then either breaks the array or moves the mark.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
 
 
 def is_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is valid JSON whose top-level value is an object.
 
-    Valid JSON is an object exactly when its first non-blank character is ``{``.
+    Valid JSON is an object exactly when its first non-blank character is ``{``. Text
+    after the object makes it invalid.
     """
+    ended = F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(F.lit(END_MARK)) & F.variant_get(parsed, "$[2]", "variant").isNull()
     first = F.substring(F.ltrim(text, F.lit(JSON_BLANKS)), 1, 1)
-    return parsed.isNotNull() & (first == F.lit("{"))
+    return parsed.isNotNull() & (first == F.lit("{")) & ended
 
 
 def field(parsed: Column, name: str) -> Column:
     """The top-level field ``name`` as a VARIANT (NULL when absent)."""
-    return F.variant_get(parsed, f"$.{name}", "variant")
+    return F.variant_get(parsed, f"$[0].{name}", "variant")
 
 
 def json_type(value: Column) -> Column:
@@ -51,7 +64,7 @@ def json_type(value: Column) -> Column:
 
 def as_text(parsed: Column, name: str) -> Column:
     """The field's text: a string's content, a number's digits; NULL if absent or JSON null."""
-    return F.try_variant_get(parsed, f"$.{name}", "string")
+    return F.try_variant_get(parsed, f"$[0].{name}", "string")
 
 
 def _is_numeric(type_name: Column) -> Column:
@@ -72,7 +85,7 @@ def message_price(parsed: Column) -> Column:
         F.regexp_like(text, F.lit(DECIMAL_TEXT)) | (text == "NaN"), text.try_cast("double")
     )
     return (
-        F.when(_is_numeric(t), F.try_variant_get(parsed, "$.price", "double"))
+        F.when(_is_numeric(t), F.try_variant_get(parsed, "$[0].price", "double"))
         .when(t == "STRING", from_string)
     )
 
@@ -89,7 +102,7 @@ def message_event_time(parsed: Column) -> Column:
         F.regexp_extract(text, r"^([0-9]+)", 1).try_cast("bigint"),
     )
     return (
-        F.when(t == "BIGINT", F.try_variant_get(parsed, "$.eventTime", "bigint"))
+        F.when(t == "BIGINT", F.try_variant_get(parsed, "$[0].eventTime", "bigint"))
         .when(t == "STRING", from_string)
     )
 
@@ -105,10 +118,10 @@ def quote_symbol(parsed: Column) -> Column:
 
 
 def quote_price(parsed: Column) -> Column:
-    """The body's price when it is a JSON string holding a decimal fitting decimal(38,18)."""
+    """The body's price when it is a JSON string holding a decimal that decimal(38,18) holds exactly."""
     t = json_type(field(parsed, "price"))
     text = as_text(parsed, "price")
     return F.when(
-        (t == "STRING") & F.regexp_like(text, F.lit(PLAIN_DECIMAL_TEXT)),
+        (t == "STRING") & F.regexp_like(text, F.lit(PLAIN_DECIMAL_TEXT)) & ~F.regexp_like(text, F.lit(TOO_FINE)),
         text.try_cast("decimal(38,18)"),
     )

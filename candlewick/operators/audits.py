@@ -123,16 +123,19 @@ def quality_totals(messages: DataFrame) -> DataFrame:
     return classified.groupBy("partition", "outcome").agg(F.count(F.lit(1)).alias("messages"))
 
 
+# Rows of a file whose running maximum one task computes.
+SPLIT_ROWS = 1_000_000
+
+
 def in_arrival_order(messages: DataFrame) -> DataFrame:
-    """Clean ticks with ``_row``, increasing in file order, and ``_split``, the input split.
+    """Clean ticks with ``_row``, their place in their file, and ``_split``, a stretch of a file.
 
-    ``monotonically_increasing_id`` puts the split index in the upper 31 bits and
-    the row's position in the split below, so ``_row`` follows file order.
+    ``messages`` must come straight from Parquet files. Files are taken in the order of
+    their names; how Spark cuts or orders them for reading doesn't matter.
     """
-    ticks = clean_ticks(messages, keep=["partition", "offset"]).withColumn(
-        "_row", F.monotonically_increasing_id()
-    )
-    return ticks.withColumn("_split", F.shiftright("_row", 33))
+    rows = messages.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    ticks = clean_ticks(rows, keep=["partition", "offset", "_file", "_row"])
+    return ticks.withColumn("_split", F.struct("_file", F.floor(F.col("_row") / SPLIT_ROWS).alias("part"))).drop("_file")
 
 
 def late_ticks_in_order(ticks: DataFrame, delay_ms: int = 2 * 60_000, window_ms: int = 60_000) -> DataFrame:
@@ -141,9 +144,9 @@ def late_ticks_in_order(ticks: DataFrame, delay_ms: int = 2 * 60_000, window_ms:
     ticks = ticks.withColumn("_max_in", F.max("event_time").over(w_in))
     splits = ticks.groupBy("_split").agg(F.max("event_time").alias("_split_max"))
     w_splits = Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per input split: a small table whatever the data size.
+    # One row per million messages.
     splits = splits.withColumn("_max_before", F.max("_split_max").over(w_splits)).drop("_split_max")
-    joined = ticks.join(F.broadcast(splits), "_split")
+    joined = ticks.join(splits, "_split")
     bound_ms = F.greatest("_max_in", "_max_before") - F.lit(delay_ms)
     window_end_ms = F.col("event_time") - F.pmod("event_time", F.lit(window_ms)) + F.lit(window_ms)
     return joined.filter(window_end_ms <= bound_ms).select(

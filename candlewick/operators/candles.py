@@ -325,7 +325,7 @@ def hourly_volatility(candles: DataFrame) -> DataFrame:
     A return needs two minute candles of a symbol exactly one minute apart in the
     same UTC hour, both closes above zero and not NaN.
     """
-    minute = candles.filter(is_minute_candle(candles))
+    minute = candles.filter(F.date_trunc("minute", "window_start") == F.col("window_start"))
     prev = minute.select(
         "symbol",
         (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_start"),

@@ -52,8 +52,8 @@ def extract_message_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages the cleaning drops, with the first reason that applies."""
-    return cleaning.quarantine(_messages(spark, folder))
+    """Write the messages that the cleaning drops, with the first reason that applies, as a table of their own."""
+    return staged(cleaning.quarantine(_messages(spark, folder)), "message-quarantine")
 
 
 def dedup_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,8 +224,8 @@ def decode_quote_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quote_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Bad quote responses with the first failing check."""
-    return quotes.quote_rejects(read_table(spark, folder, QUOTES))
+    """Write bad quote responses, with the first failing check, as a table of their own."""
+    return staged(quotes.quote_rejects(read_table(spark, folder, QUOTES)), "quote-rejects")
 
 
 def encode_tick_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,15 +33,12 @@ def backfill_lake(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     clean = spark.read.parquet(f"{root}/clean")
     minute = keyed.hour_partition(candles.ohlc(clean, "1 minute").select(*candles.CANDLE_COLUMNS))
     keyed.upsert(minute, f"{root}/candles", CANDLE_KEY, "part_hour", staging=f"{root}/_staging")
-    return keyed.read_keyed(spark, f"{root}/candles", "part_hour")
+    return keyed.read_keyed(spark, f"{root}/candles", "part_hour", minute.schema)
 
 
 def lake_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill from the raw archive, twice, and return the candle table."""
-    root = new_work_dir(spark, "backfill")
-    raw = read_table(spark, folder, RAW_ARCHIVE)
-    backfill_lake(spark, raw, root)
-    return backfill_lake(spark, raw, root)
+    """Backfill from the raw archive and return the candle table."""
+    return backfill_lake(spark, read_table(spark, folder, RAW_ARCHIVE), new_work_dir(spark, "backfill"))
 
 
 def candle_table_rebuild(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,18 +107,17 @@ def insert_missing_ticks(spark: SparkSession, table: str, new_rows: DataFrame, s
 
 
 def tick_table_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the topic's clean ticks into the serving table, then merge again.
+    """Merge the topic's clean ticks into the serving table.
 
     The serving rows are first loaded, without repeats, into a table of this
-    job; each merge appends only the clean ticks that table does not hold, so the
-    second run inserts nothing.
+    job; the merge appends only the clean ticks that table does not hold, so
+    running it again inserts nothing.
     """
     root = new_work_dir(spark, "tick-merge")
     table = f"{root}/price_ticks"
     serving.dedup_ticks(read_table(spark, folder, PRICE_TICKS)).write.parquet(table)
     new_rows = serving.conform_ticks(cleaning.clean_ticks(read_table(spark, folder, MESSAGES)))
-    insert_missing_ticks(spark, table, new_rows, f"{root}/_inserts1")
-    return insert_missing_ticks(spark, table, new_rows, f"{root}/_inserts2")
+    return insert_missing_ticks(spark, table, new_rows, f"{root}/_inserts")
 
 
 def quote_ingest(spark: SparkSession, responses: DataFrame, root: str, topic: str) -> DataFrame:

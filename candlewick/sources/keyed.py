@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlewick.session import new_work_dir
 
@@ -34,6 +35,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     )
 
 
+def _finished(spark: SparkSession, path: str) -> bool:
+    """Whether a job wrote the table at ``path`` to its end."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
 def _remove(spark: SparkSession, path: str) -> None:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -43,13 +50,13 @@ def _remove(spark: SparkSession, path: str) -> None:
 def _partitioned_writer(df: DataFrame, partition_by: str | None):
     """An overwriting writer that replaces only the partitions present in ``df``.
 
-    Rows are first gathered by partition value, so each partition is written as
-    one file by one task instead of one small file per task and partition.
+    Rows are first gathered by partition value, so that a partition is a few large
+    files; adaptive execution splits a partition that is too much for one task.
     """
     if not partition_by:
         return df.write.mode("overwrite")
     return (
-        df.repartition(partition_by)
+        df.hint("rebalance", partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
@@ -73,13 +80,20 @@ def upsert(
     spark = updates.sparkSession
     staging = staging or new_work_dir(spark, "upsert")
     cols = updates.columns
+    if _finished(spark, f"{staging}/merged"):
+        # An earlier try of this upsert died while it replaced partitions, some of which
+        # may be missing now. Its merge holds all their rows.
+        _partitioned_writer(spark.read.schema(updates.schema).parquet(f"{staging}/merged"), partition_by).parquet(path)
+        _remove(spark, f"{staging}/updates")
+        _remove(spark, f"{staging}/merged")
+        return
     updates.write.mode("overwrite").parquet(f"{staging}/updates")
-    staged = spark.read.parquet(f"{staging}/updates")
+    staged = spark.read.schema(updates.schema).parquet(f"{staging}/updates")
     if not _exists(spark, path):
         _partitioned_writer(staged, partition_by).parquet(path)
         _remove(spark, f"{staging}/updates")
         return
-    current = spark.read.parquet(path)
+    current = spark.read.schema(updates.schema).parquet(path)
     if partition_by:
         # The partitions one batch of updates touches: a short list (a few hours of
         # candles), so it is fetched and given to the scan as literal partition filters.
@@ -88,16 +102,19 @@ def upsert(
     kept = current.select(*cols).join(staged.select(*key), list(key), "left_anti").select(*cols)
     merged = kept.unionByName(staged)
     merged.write.mode("overwrite").parquet(f"{staging}/merged")
-    result = spark.read.parquet(f"{staging}/merged")
+    result = spark.read.schema(updates.schema).parquet(f"{staging}/merged")
     _partitioned_writer(result, partition_by).parquet(path)
     # The two staging tables were written by this call and are no longer read.
     _remove(spark, f"{staging}/updates")
     _remove(spark, f"{staging}/merged")
 
 
-def read_keyed(spark: SparkSession, path: str, partition_by: str | None = None) -> DataFrame:
-    """Read a keyed table back, without its partition helper column."""
-    df = spark.read.parquet(path)
+def read_keyed(spark: SparkSession, path: str, partition_by: str | None = None, schema: StructType | None = None) -> DataFrame:
+    """Read a keyed table back, without its partition helper column.
+
+    With ``schema``, a table that holds no rows yet can be read too.
+    """
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     return df.drop(partition_by) if partition_by else df
 
 

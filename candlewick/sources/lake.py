@@ -91,7 +91,7 @@ def read_clustered_range(spark: SparkSession, path: str, symbol: str, t_from, t_
     return (
         df.filter(
             (F.col("day") >= F.to_date(lo))
-            & (F.col("day") <= F.to_date(hi))
+            & (F.col("day") <= F.to_date(hi - F.expr("INTERVAL 1 MICROSECOND")))
             & (F.col("symbol") == F.lit(symbol))
             & (F.col(time_col) >= lo)
             & (F.col(time_col) < hi)

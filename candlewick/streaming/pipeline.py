@@ -75,10 +75,10 @@ def stop_all(queries: list[StreamingQuery]) -> None:
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     """Block until every query ends; when any fails, stop all and re-raise."""
     try:
-        for q in queries:
-            q.awaitTermination()
-            if q.exception() is not None:
-                raise q.exception()
+        running = list(queries)
+        while running:
+            # A query that failed raises here, whichever it is.
+            running = [q for q in running if not q.awaitTermination(1)]
     finally:
         stop_all(queries)
 

@@ -98,7 +98,7 @@ def test_extract_fields_numbers_and_texts(spark, sf001, messages):
     by_key = defaultdict(list)
     for r in got:
         by_key[(r["partition"], r["offset"])].append(r)
-    for m in messages[:3000]:
+    for m in messages:
         text = _text(m["value"])
         try:
             obj = json.loads(text, object_pairs_hook=_pairs) if text else None

@@ -66,5 +66,5 @@ def test_tick_load_fails_on_null(spark):
 
     url = f"jdbc:derby:memory:n{uuid.uuid4().hex[:8]};create=true"
     ticks = spark.createDataFrame([("A", None, 1, None)], "symbol string, price double, event_time bigint, event_timestamp timestamp")
-    with pytest.raises((PySparkException, Exception)):
+    with pytest.raises(PySparkException, match="NOT NULL column"):
         jobs.load_ticks_jdbc(ticks, url, "ticks")
