@@ -398,7 +398,8 @@ FROM final
 WINDOW w AS (PARTITION BY symbol ORDER BY window_start ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
 """
 
-HOURLY_VOLATILITY_SQL = _with(FINAL_CANDLES_CTE) + _MINUTE_FINAL + """
+HOURLY_VOLATILITY_SQL = _with(FINAL_CANDLES_CTE) + """
+, mf AS (SELECT * FROM final WHERE date_trunc('minute', window_start) = window_start)
 , r AS (
   SELECT a.symbol, date_trunc('hour', a.window_start) AS hour, ln(a.close_price / b.close_price) AS ret
   FROM mf a JOIN mf b ON a.symbol = b.symbol AND b.window_start = a.window_start - INTERVAL 1 MINUTE
