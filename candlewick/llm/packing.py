@@ -107,7 +107,7 @@ def _ranked(cut: DataFrame, total: int) -> DataFrame:
     earlier = Window.partitionBy("class").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sizes = cut.groupBy("class", "bucket").count().select(
         "class", "bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    own = Window.partitionBy("class", "bucket").orderBy("doc_id", "start")
+    own = Window.partitionBy("class", "bucket").orderBy("doc_id", "start", "ids_crc32", "doc_tokens")
     return cut.withColumn("rank", F.row_number().over(own) - 1).join(sizes, ["class", "bucket"]).withColumn(
         "rank", F.col("rank") + F.col("before")).drop("before", "bucket")
 
