@@ -43,19 +43,20 @@ def lake_stream(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     )
 
 
-def compact(spark: SparkSession, source: str, target: str, target_file_rows: int = 5_000_000) -> DataFrame:
+def compact(spark: SparkSession, source: str, target: str, target_file_bytes: int = 512 * 1024 * 1024) -> DataFrame:
     """Rewrite the Parquet files under ``source`` as fewer, larger files at ``target``.
 
     ``target`` must be a new path; compacting in place would break readers that
-    follow a streaming sink's metadata. The file count is derived from the row
-    count, and ``coalesce`` merges splits without a shuffle, keeping every row
+    follow a streaming sink's metadata. The file count is derived from the
+    files' bytes and never exceeds their number, and ``coalesce`` merges splits without a shuffle, keeping every row
     and byte of text unchanged.
     """
     if source.rstrip("/") == target.rstrip("/"):
         raise ValueError("compaction must write to a new path")
     df = spark.read.parquet(source)
-    rows = df.count()
-    files = max(1, -(-rows // target_file_rows))
+    sizes = df.select("_metadata.file_path", "_metadata.file_size").distinct()
+    found = sizes.agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes")).first()
+    files = max(1, min(found["files"], -(-(found["bytes"] or 0) // target_file_bytes)))
     df.coalesce(files).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 

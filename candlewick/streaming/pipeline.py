@@ -35,15 +35,27 @@ class PipelinePaths:
         return cls(f"{root}/raw", f"{root}/clean", f"{root}/candles", f"{root}/_checkpoints")
 
 
+@dataclass(frozen=True)
+class JdbcCandles:
+    """A relational table for the candles; with a staging table they are merged on their key."""
+
+    url: str
+    table: str
+    staging_table: str | None = None
+    properties: dict[str, str] | None = None
+
+
 def start_pipeline(
     source: Callable[[], DataFrame],
     paths: PipelinePaths,
     lake_trigger: dict | None = None,
     candle_trigger: dict | None = None,
     watermark: str = "2 minutes",
+    jdbc_candles: JdbcCandles | None = None,
 ) -> list[StreamingQuery]:
     """Start the three queries; ``source`` builds one streaming read of the topic.
 
+    Candles go to the keyed table at ``paths.candles``, or to ``jdbc_candles`` if given.
     If a query fails to start, the ones already started are stopped.
     """
     lake_trigger = lake_trigger or LAKE_TRIGGER
@@ -52,12 +64,20 @@ def start_pipeline(
     try:
         started.append(jobs.raw_archive(source(), paths.raw, f"{paths.checkpoints}/raw", lake_trigger))
         started.append(jobs.clean_lake(source(), paths.clean, f"{paths.checkpoints}/clean", lake_trigger))
-        started.append(
-            jobs.candle_upsert(
-                source(), paths.candles, f"{paths.checkpoints}/candles",
-                f"{paths.checkpoints}/candles_staging", candle_trigger, watermark=watermark,
+        if jdbc_candles:
+            started.append(
+                jobs.candle_jdbc(
+                    source(), jdbc_candles.url, jdbc_candles.table, f"{paths.checkpoints}/candles_jdbc",
+                    jdbc_candles.staging_table, jdbc_candles.properties, candle_trigger, watermark=watermark,
+                )
+            )
+        else:
+            started.append(
+                jobs.candle_upsert(
+                    source(), paths.candles, f"{paths.checkpoints}/candles",
+                    f"{paths.checkpoints}/candles_staging", candle_trigger, watermark=watermark,
+                )
             )
-        )
     except Exception:
         stop_all(started)
         raise
@@ -89,9 +109,11 @@ def run_pipeline(
     paths: PipelinePaths,
     lake_trigger: dict | None = None,
     candle_trigger: dict | None = None,
+    watermark: str = "2 minutes",
+    jdbc_candles: JdbcCandles | None = None,
 ) -> list[StreamingQuery]:
     """Start the pipeline and wait for it; with ``availableNow`` triggers this
     drains everything landed so far and returns (a backfill or a catch-up run)."""
-    queries = start_pipeline(source, paths, lake_trigger, candle_trigger)
+    queries = start_pipeline(source, paths, lake_trigger, candle_trigger, watermark, jdbc_candles)
     await_all(spark, queries)
     return queries

@@ -68,3 +68,45 @@ def test_tick_load_fails_on_null(spark):
     ticks = spark.createDataFrame([("A", None, 1, None)], "symbol string, price double, event_time bigint, event_timestamp timestamp")
     with pytest.raises(PySparkException, match="NOT NULL column"):
         jobs.load_ticks_jdbc(ticks, url, "ticks")
+
+
+def test_tick_load_appends_clean_ticks(spark):
+    from candlewick.plans import jobs
+
+    url = f"jdbc:derby:memory:l{uuid.uuid4().hex[:8]};create=true"
+    jdbc.execute(spark, url, [
+        'CREATE TABLE ticks ("symbol" VARCHAR(64) NOT NULL, "price" DOUBLE NOT NULL, '
+        '"event_time" BIGINT NOT NULL, "event_timestamp" TIMESTAMP NOT NULL)'
+    ])
+    t = dt.datetime(2025, 2, 3, 0, 0)
+    schema = "symbol string, price double, event_time bigint, event_timestamp timestamp"
+    ticks = spark.createDataFrame([("A", 1.5, 1738540800000, t), ("B", 2.5, 1738540800000, t)], schema)
+    jobs.load_ticks_jdbc(ticks, url, "ticks")
+    got = jdbc.read(spark, url, "ticks").select("symbol", "price", "event_time", "event_timestamp")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, ticks.collect()))
+
+
+def test_streaming_command_drains_a_landed_folder_into_either_candle_table(spark, tmp_path):
+    from candlewick.sources import keyed
+    from candlewick.streaming.__main__ import main
+    from test_streams import BATCHES, _land
+
+    landed = tmp_path / "in"
+    landed.mkdir()
+    _land(spark, str(landed), BATCHES)
+    assert main([str(tmp_path / "out"), "--landed", str(landed), "--drain"]) == 0
+    raw, clean = (spark.read.parquet(str(tmp_path / "out" / name)).count() for name in ("raw", "clean"))
+    assert (raw, clean) == (12, 12)
+    expected = keyed.read_keyed(spark, str(tmp_path / "out" / "candles"), "part_hour")
+
+    url = f"jdbc:derby:memory:c{uuid.uuid4().hex[:8]};create=true"
+    cols = ('"window_start" TIMESTAMP NOT NULL, "window_end" TIMESTAMP NOT NULL, "symbol" VARCHAR(64) NOT NULL, '
+            '"open_price" DOUBLE NOT NULL, "high_price" DOUBLE NOT NULL, "low_price" DOUBLE NOT NULL, '
+            '"close_price" DOUBLE NOT NULL, "trade_count" BIGINT NOT NULL')
+    jdbc.execute(spark, url, [
+        f'CREATE TABLE candles ({cols}, PRIMARY KEY ("symbol", "window_start"))', f"CREATE TABLE stage ({cols})"])
+    assert main([str(tmp_path / "relational"), "--landed", str(landed), "--drain",
+                 "--jdbc-url", url, "--jdbc-staging", "stage"]) == 0
+    keys = ["symbol", "window_start", "trade_count"]
+    got = jdbc.read(spark, url, "candles").select(keys)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.select(keys).collect()))

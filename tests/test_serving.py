@@ -66,6 +66,8 @@ def test_compaction_writes_fewer_files_to_a_new_path(spark):
     out = lake.compact(spark, f"{root}/small", f"{root}/big")
     assert out.count() == 1000
     assert len(glob.glob(f"{root}/big/*.parquet")) < len(glob.glob(f"{root}/small/*.parquet"))
+    lake.compact(spark, f"{root}/small", f"{root}/as_many", target_file_bytes=1)
+    assert len(glob.glob(f"{root}/as_many/*.parquet")) <= len(glob.glob(f"{root}/small/*.parquet"))
     with pytest.raises(ValueError):
         lake.compact(spark, f"{root}/small", f"{root}/small")
 
