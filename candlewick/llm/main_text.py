@@ -4,8 +4,9 @@ The texts of a page are grouped by tag path, from the root to the block that hol
 them. Articles have paths with much text and punctuation per block and little of it
 in links; menus and notices don't. Each path's text and punctuation ratios are fused
 into one score and smoothed over neighbouring blocks. Paths above a share of the best
-score are content, with the blocks that stand beside them under the same parent, such
-as headings and short paragraphs.
+score are content, with the blocks that stand beside them in the same container, such
+as headings and short paragraphs. The container is the article element around a block
+or, without one, its parent.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # tag, number of the element, skipped
         self.elements = 0
-        self.blocks: list[tuple[str, int, str, int]] = []  # path, parent element, text, characters in links
+        self.blocks: list[tuple[str, int, str, int]] = []  # path, container, text, characters in links
         self.parts: list[str] = []
         self.linked = 0
 
@@ -56,8 +57,9 @@ class _Blocks(HTMLParser):
         text = SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
             around = [(tag, n) for tag, n, _ in self.open if tag in BLOCKS]
-            parent = around[-2][1] if len(around) > 1 else 0
-            self.blocks.append(("/".join(tag for tag, _ in around), parent, text, min(self.linked, len(text))))
+            articles = [n for tag, n in around if tag in ARTICLE]
+            container = articles[-1] if articles else around[-2][1] if len(around) > 1 else 0
+            self.blocks.append(("/".join(tag for tag, _ in around), container, text, min(self.linked, len(text))))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -115,24 +117,23 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    if not page.blocks:
+    # Where a page marks its article, the text around it is out of the running.
+    blocks = [b for b in page.blocks if ARTICLE & set(b[0].split("/"))] or page.blocks
+    if not blocks:
         return ""
     totals: dict[str, list[float]] = defaultdict(lambda: [0, 0, 0, 0])
-    for path, _, text, linked in page.blocks:
+    for path, _, text, linked in blocks:
         for i, n in enumerate((1, len(text), len(PUNCTUATION.findall(text)), linked)):
             totals[path][i] += n
     scores = {path: log1p(size / n) * (1 + log1p(marks / n)) * (1 - linked / size) for path, (n, size, marks, linked) in totals.items()}
-    own = [scores[path] for path, *_ in page.blocks]
+    own = [scores[path] for path, *_ in blocks]
     smooth = [(2 * s + own[max(i - 1, 0)] + own[min(i + 1, len(own) - 1)]) / 4 for i, s in enumerate(own)]
     best: dict[str, float] = defaultdict(float)
-    for (path, *_), score in zip(page.blocks, smooth):
+    for (path, *_), score in zip(blocks, smooth):
         best[path] = max(best[path], score)
     least = LEAST_SHARE * max(best.values())
-    parents = {parent for path, parent, *_ in page.blocks if best[path] >= least}
-    marked = any(ARTICLE & set(path.split("/")) for path in totals)
-    return "\n".join(
-        text for path, parent, text, _ in page.blocks
-        if (ARTICLE & set(path.split("/")) if marked else best[path] >= least or parent in parents))
+    content = {container for path, container, *_ in blocks if best[path] >= least}
+    return "\n".join(text for _, container, text, _ in blocks if container in content)
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,8 +147,8 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages`` (``page_id, url, html``).
 
-    Where a page marks its article with an ``article`` or ``main`` element, only text
-    inside it counts. Repeated rows give repeated results; other columns are ignored.
+    Where a page marks articles with ``article`` or ``main`` elements, only text inside
+    them is considered. Repeated rows give repeated results; other columns are ignored.
     """
     return pages.select(F.col("page_id").cast("bigint"), "url", "html").mapInArrow(
         _texts, "page_id bigint, url string, text string, n_chars bigint")

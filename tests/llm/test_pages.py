@@ -24,6 +24,12 @@ def test_main_text_leaves_out_the_page_around_it():
     assert main_text(None) == main_text("") == main_text("<nav>x</nav><p") == ""
 
 
+def test_path_ratios_choose_among_marked_articles():
+    text = "<article><h1>Head</h1><p>A long text, with commas, and stops. More of it, and more.</p><p>End.</p></article>"
+    assert main_text(f"<main>{text}<div><article><ul><li><a href=/2>Read this too</a></ul></article></div></main>") == (
+        "Head\nA long text, with commas, and stops. More of it, and more.\nEnd.")
+
+
 def test_every_page_row_gives_a_text(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (1, None, None, 1), (2, "u", "<p>é</p>", 2)], "page_id bigint, url string, html string, text int")
     assert sorted((r["page_id"], r["text"], r["n_chars"]) for r in extract_text(pages).collect()) == [(1, "", 0), (1, "", 0), (2, "é", 1)]
