@@ -346,3 +346,66 @@ def hourly_volatility(candles: DataFrame) -> DataFrame:
     return returns.groupBy("symbol", "hour").agg(
         F.count(F.lit(1)).alias("returns"), F.stddev_samp("r").alias("volatility")
     )
+
+
+def fill_gaps(candles: DataFrame) -> DataFrame:
+    """Minute candles with every empty minute between a symbol's first and last one filled.
+
+    A filled minute has the latest earlier close as all four prices, no trades and
+    ``filled`` true. Each candle is repeated up to the next one. That is looked up
+    within the (symbol, UTC day); the day's last candle takes the first one of the
+    symbol's next day with candles, from one row per day.
+    """
+    base = candles.select(*CANDLE_COLUMNS).withColumn("_day", F.to_date("window_start"))
+    days = base.groupBy("symbol", "_day").agg(F.min("window_start").alias("_first"))
+    next_day = F.lead("_first").over(Window.partitionBy("symbol").orderBy("_day"))
+    in_day = F.lead("window_start").over(Window.partitionBy("symbol", "_day").orderBy("window_start"))
+    minute = F.expr("INTERVAL 1 MINUTE")
+    known = base.withColumn("_next", in_day).join(days.select("symbol", "_day", next_day.alias("_next_day")), ["symbol", "_day"])
+    until = F.coalesce("_next", "_next_day", F.col("window_start") + minute)
+    rows = known.withColumn("_minute", F.explode(F.sequence("window_start", until - minute, minute)))
+    filled = F.col("_minute") > F.col("window_start")
+    prices = [F.when(filled, F.col("close_price")).otherwise(F.col(c)).alias(c) for c in PRICE_COLUMNS]
+    return rows.select(
+        F.col("_minute").alias("window_start"),
+        (F.col("_minute") + minute).alias("window_end"),
+        "symbol",
+        *prices,
+        F.when(filled, F.lit(0)).otherwise(F.col("trade_count")).cast("bigint").alias("trade_count"),
+        filled.alias("filled"),
+    )
+
+
+def lead_symbol(candles: DataFrame) -> str | None:
+    """The symbol with the most trades; ties go to the first in byte order."""
+    total = candles.groupBy("symbol").agg(F.sum("trade_count").alias("n"))
+    row = total.orderBy(F.col("n").desc(), "symbol").first()
+    return None if row is None else row["symbol"]
+
+
+def hourly_returns(candles: DataFrame) -> DataFrame:
+    """``symbol, hour, r``: the log return of each hour's last close on that of the hour before.
+
+    Both hours must have a candle, and both closes must be finite and above zero.
+    """
+    last = F.max(F.struct("window_start", "close_price"))["close_price"]
+    closes = candles.groupBy("symbol", F.date_trunc("hour", "window_start").alias("hour")).agg(last.alias("close"))
+    closes = closes.filter((F.col("close") > 0) & (F.col("close") < float("inf")))
+    before = closes.select("symbol", (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), F.col("close").alias("before"))
+    return closes.join(before, ["symbol", "hour"]).select("symbol", "hour", (F.log("close") - F.log("before")).alias("r"))
+
+
+def lead_beta(returns: DataFrame, lead: str | None) -> DataFrame:
+    """``symbol, pairs, correlation, beta`` of each symbol's returns (see :func:`hourly_returns`) against ``lead``'s.
+
+    Only hours in which both have a return count. Returns that are all equal have no
+    correlation, and if they are the lead's, no beta either.
+    """
+    led = returns.filter(F.col("symbol") == F.lit(lead)).select("hour", F.col("r").alias("lead_r"))
+    pairs = returns.filter(F.col("symbol") != F.lit(lead)).join(led, "hour")
+    lead_varies = F.min("lead_r") < F.max("lead_r")
+    return pairs.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.when(lead_varies & (F.min("r") < F.max("r")), F.corr("r", "lead_r")).alias("correlation"),
+        F.when(lead_varies, F.covar_pop("r", "lead_r") / F.nullif(F.var_pop("lead_r"), F.lit(0.0))).alias("beta"),
+    )

@@ -9,7 +9,7 @@ A bad response gets the first check it fails as its error code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions import json_fields as J
@@ -110,3 +110,61 @@ def symbol_mismatch(responses: DataFrame) -> DataFrame:
 def quote_ticks_for_candles(ticks: DataFrame) -> DataFrame:
     """Decoded quote ticks with an event timestamp, ready for :func:`candles.ohlc`."""
     return ticks.withColumn("event_timestamp", F.timestamp_millis("event_time"))
+
+
+def latency_hourly(responses: DataFrame, requests: DataFrame) -> DataFrame:
+    """Polls and exact latency percentiles in milliseconds per requested symbol and UTC hour.
+
+    Polls without a response or without a logged request are left out. A percentile
+    is the smallest latency that at least so many percent of the polls don't exceed.
+    Polls are first counted per latency, so that a busy symbol's hour is a few
+    thousand rows at most however often it was polled.
+    """
+    answered = responses.filter(F.col("status").isNotNull()).select("response_id", "requested_symbol", "fetched_at")
+    latency = F.unix_millis("fetched_at") - F.unix_millis("sent_at")
+    key = ["requested_symbol", "hour"]
+    counts = (
+        answered.join(requests.select("response_id", "sent_at"), "response_id")
+        .groupBy("requested_symbol", F.date_trunc("hour", "fetched_at").alias("hour"), latency.alias("ms"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    group = Window.partitionBy(*key)
+    ranked = counts.withColumn("upto", F.sum("n").over(group.orderBy("ms"))).withColumn("polls", F.sum("n").over(group))
+
+    def percentile(p: int) -> Column:
+        return F.min(F.when(100 * F.col("upto") >= p * F.col("polls"), F.col("ms"))).alias(f"p{p}_ms")
+
+    return ranked.groupBy(*key).agg(F.max("polls").alias("polls"), *map(percentile, (50, 95, 99)))
+
+
+def with_latest_tick(quotes: DataFrame, ticks: DataFrame, stage) -> DataFrame:
+    """Each decoded quote with the symbol's latest tick at that moment, and how far the two prices drift apart.
+
+    Of ticks with equal times the highest price counts. Quotes before the symbol's first
+    tick have none. The search runs within (symbol, hour); what earlier hours hold comes
+    from one row per hour, so no window spans a symbol's ticks. ``stage`` writes the
+    joined rows once, as two branches read them.
+    """
+    tick = F.struct("event_time", "price")
+    none = F.lit(None)
+    rows = quotes.select(
+        "response_id", "symbol", "event_time", F.col("price").alias("quote_price"),
+        none.cast("struct<event_time:bigint,price:double>").alias("tick"),
+    ).unionByName(ticks.select(
+        none.cast("bigint").alias("response_id"), "symbol", "event_time",
+        none.cast("decimal(38,18)").alias("quote_price"), tick.alias("tick"),
+    ))
+    rows = stage(rows.withColumn("hour", F.floor(F.col("event_time") / 3_600_000)), "quotes-and-ticks")
+    earlier = Window.partitionBy("symbol").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy("symbol", "hour").agg(F.max("tick").alias("last")).select(
+        "symbol", "hour", F.max("last").over(earlier).alias("carried"))
+    so_far = Window.partitionBy("symbol", "hour").orderBy("event_time").rangeBetween(Window.unboundedPreceding, 0)
+    found = rows.withColumn("seen", F.max("tick").over(so_far)).filter(F.col("tick").isNull()).join(hours, ["symbol", "hour"])
+    found = found.withColumn("tick", F.coalesce("seen", "carried"))
+    quoted = F.col("quote_price").cast("double")
+    return found.select(
+        "response_id", "symbol", "event_time", "quote_price",
+        F.col("tick.price").alias("tick_price"),
+        (F.col("event_time") - F.col("tick.event_time")).alias("age_ms"),
+        F.when(quoted != 0, F.col("tick.price") / quoted - 1).alias("drift"),
+    )

@@ -20,6 +20,7 @@ from candlewick.sources.tables import (
     CANDLE_LOG,
     MESSAGES,
     PRICE_TICKS,
+    QUOTE_REQUESTS,
     QUOTES,
     RAW_ARCHIVE,
     read_table,
@@ -243,6 +244,16 @@ def quote_symbol_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return quotes.symbol_mismatch(read_table(spark, folder, QUOTES))
 
 
+def quote_latency_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact latency percentiles of the quote endpoint per requested symbol and hour."""
+    return quotes.latency_hourly(read_table(spark, folder, QUOTES), read_table(spark, folder, QUOTE_REQUESTS))
+
+
+def quote_tick_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Good quotes against the topic's latest price for their symbol at that moment."""
+    return quotes.with_latest_tick(decode_quote_responses(spark, folder), _clean(spark, folder), staged)
+
+
 # --- the candle table ---------------------------------------------------------
 
 
@@ -311,6 +322,18 @@ def hourly_volatility(spark: SparkSession, folder: str) -> DataFrame:
     return candles.hourly_volatility(_final(spark, folder))
 
 
+def candle_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Final minute candles with empty minutes filled from the previous close."""
+    final = _final(spark, folder)
+    return candles.fill_gaps(final.filter(candles.is_minute_candle(final)))
+
+
+def lead_symbol_beta(spark: SparkSession, folder: str) -> DataFrame:
+    """How each symbol's hourly returns follow those of the most traded symbol."""
+    final = _final(spark, folder)
+    return candles.lead_beta(candles.hourly_returns(final), candles.lead_symbol(final))
+
+
 def recomputed_minute_candles(spark: SparkSession, folder: str) -> DataFrame:
     """One-minute candles recomputed from every serving-table tick, by timestamp."""
     ticks = read_table(spark, folder, PRICE_TICKS)

@@ -7,13 +7,15 @@ returns the written table read back, so the result reflects what was stored.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import candles, cleaning, quotes, serving
 from candlewick.plans import params
 from candlewick.sources import keyed, lake
-from candlewick.sources.tables import CANDLE_LOG, MESSAGES, PRICE_TICKS, QUOTES, RAW_ARCHIVE, read_table
+from candlewick.sources.tables import CANDLE_LOG, CANDLE_SCHEMA, MESSAGES, PRICE_TICKS, QUOTES, RAW_ARCHIVE, read_table
 from candlewick.session import new_work_dir
 
 CANDLE_KEY = ["symbol", "window_start"]
@@ -59,6 +61,34 @@ def candle_table_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.read_keyed(spark, f"{root}/candles", "part_hour")
 
 
+def retain_candles(spark: SparkSession, table: str, cutoff: datetime, staging: str) -> None:
+    """Turn the candles before ``cutoff``, the start of a UTC hour, into hourly ones; newer ones stay.
+
+    ``table`` is a keyed candle table partitioned by hour. Only hours that still hold
+    other than hourly candles are read whole and replaced, so a daily run touches the
+    hours that have come of age since the last. If a run fails, run it again with the
+    same ``staging``: no candle is lost.
+    """
+    stored = spark.read.schema(f"{CANDLE_SCHEMA}, part_hour bigint").parquet(table)
+    old = stored.filter((F.col("part_hour") < int(cutoff.strftime("%Y%m%d%H"))))
+    hour = F.date_trunc("hour", "window_start")
+    hourly = (F.col("window_start") == hour) & (F.col("window_end") == hour + F.expr("INTERVAL 1 HOUR"))
+    due = old.join(old.filter(~hourly).select("part_hour").distinct(), "part_hour", "left_semi")
+    rolled = keyed.hour_partition(candles.rollup(due, "1 hour").select(*candles.CANDLE_COLUMNS))
+    keyed.replace_partitions(rolled, table, "part_hour", staging)
+
+
+def candle_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the final candles into a keyed table, then keep minutes for its newest day only."""
+    root = new_work_dir(spark, "retention")
+    final = keyed.hour_partition(candles.final_candles(read_table(spark, folder, CANDLE_LOG)))
+    keyed.upsert(final, f"{root}/candles", CANDLE_KEY, "part_hour", staging=f"{root}/_load")
+    newest = read_table(spark, folder, CANDLE_LOG).agg(F.date_trunc("day", F.max("window_start")).cast("string")).first()[0]
+    if newest:
+        retain_candles(spark, f"{root}/candles", datetime.fromisoformat(newest), f"{root}/_retention")
+    return keyed.read_keyed(spark, f"{root}/candles", "part_hour", final.schema)
+
+
 def tick_table_load(spark: SparkSession, folder: str) -> DataFrame:
     """Append the topic's clean ticks to a serving table in its order and types.
 

@@ -422,6 +422,67 @@ SELECT coalesce(s.symbol, r.symbol) AS symbol, coalesce(s.window_start, r.window
 FROM final s FULL OUTER JOIN rc r ON s.symbol = r.symbol AND s.window_start = r.window_start
 """
 
+CANDLE_GAP_FILL_SQL = _with(FINAL_CANDLES_CTE) + _MINUTE_FINAL + """
+, spans AS (SELECT symbol, unnest(generate_series(min(window_start), max(window_start), INTERVAL 1 MINUTE)) AS m FROM mf GROUP BY symbol)
+SELECT s.m AS window_start, s.m + INTERVAL 1 MINUTE AS window_end, s.symbol,
+  CASE WHEN s.m = c.window_start THEN open_price ELSE close_price END AS open_price,
+  CASE WHEN s.m = c.window_start THEN high_price ELSE close_price END AS high_price,
+  CASE WHEN s.m = c.window_start THEN low_price ELSE close_price END AS low_price, close_price,
+  CASE WHEN s.m = c.window_start THEN trade_count ELSE 0 END AS trade_count, s.m <> c.window_start AS filled
+FROM spans s ASOF JOIN mf c ON s.symbol = c.symbol AND s.m >= c.window_start
+"""
+
+CANDLE_RETENTION_JOB_SQL = _with(FINAL_CANDLES_CTE) + """
+, cut AS (SELECT date_trunc('day', max(window_start)) AS cutoff FROM final)
+SELECT window_start, window_end, symbol, open_price, high_price, low_price, close_price, trade_count
+FROM final, cut WHERE window_start >= cutoff
+UNION ALL
+SELECT date_trunc('hour', window_start), date_trunc('hour', window_start) + INTERVAL 1 HOUR, symbol,
+  arg_min(open_price, window_start), max(high_price), min(low_price), arg_max(close_price, window_start), sum(trade_count)::BIGINT
+FROM final, cut WHERE window_start < cutoff GROUP BY symbol, date_trunc('hour', window_start)
+"""
+
+LEAD_SYMBOL_BETA_SQL = _with(FINAL_CANDLES_CTE) + """
+, lead_one AS (SELECT symbol FROM final GROUP BY symbol ORDER BY sum(trade_count) DESC, symbol LIMIT 1),
+closes AS (
+  SELECT symbol, date_trunc('hour', window_start) AS hour, arg_max(close_price, window_start) AS c FROM final GROUP BY 1, 2
+),
+r AS (
+  SELECT a.symbol, a.hour, ln(a.c / b.c) AS r FROM closes a JOIN closes b ON a.symbol = b.symbol AND a.hour = b.hour + INTERVAL 1 HOUR
+  WHERE a.c > 0 AND b.c > 0 AND CAST(a.c AS VARCHAR) NOT IN ('nan', 'inf') AND CAST(b.c AS VARCHAR) NOT IN ('nan', 'inf')
+)
+SELECT a.symbol, count(*) AS pairs,
+  CASE WHEN min(b.r) < max(b.r) AND min(a.r) < max(a.r) THEN corr(a.r, b.r) END AS correlation,
+  CASE WHEN min(b.r) < max(b.r) THEN covar_pop(a.r, b.r) / var_pop(b.r) END AS beta
+FROM r a JOIN r b ON a.hour = b.hour AND b.symbol = (SELECT symbol FROM lead_one)
+WHERE a.symbol <> b.symbol GROUP BY a.symbol
+"""
+
+QUOTE_LATENCY_HOURLY_SQL = """
+WITH polls AS (
+  SELECT requested_symbol, date_trunc('hour', fetched_at AT TIME ZONE 'UTC') AS hour,
+    epoch_us(fetched_at) // 1000 - epoch_us(sent_at) // 1000 AS ms
+  FROM quote_responses JOIN quote_requests USING (response_id) WHERE status IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY requested_symbol, hour ORDER BY ms) AS r,
+    count(*) OVER (PARTITION BY requested_symbol, hour) AS n
+  FROM polls
+)
+SELECT requested_symbol, hour, count(*) AS polls, min(ms) FILTER (100 * r >= 50 * n) AS p50_ms,
+  min(ms) FILTER (100 * r >= 95 * n) AS p95_ms, min(ms) FILTER (100 * r >= 99 * n) AS p99_ms
+FROM ranked GROUP BY requested_symbol, hour
+"""
+
+QUOTE_TICK_DRIFT_SQL = _with(QUOTE_OUTCOME_CTE, CLEAN_TICKS_CTE) + """
+, latest AS (SELECT symbol, event_time, max(price) AS price FROM clean GROUP BY symbol, event_time)
+SELECT q.response_id, q.symbol, q.event_time, q.price AS quote_price, t.price AS tick_price,
+  q.event_time - t.event_time AS age_ms,
+  CASE WHEN q.price <> 0 THEN t.price / CAST(q.price AS DOUBLE) - 1 END AS drift
+FROM (SELECT * FROM quotes WHERE outcome = 'ok') q
+ASOF LEFT JOIN latest t ON q.symbol = t.symbol AND q.event_time >= t.event_time
+"""
+
 SYMBOL_TICK_COUNTS_SQL = _with(CLEAN_TICKS_CTE) + """
 SELECT symbol, count(*) AS ticks, max(event_time) AS last_event_time FROM clean GROUP BY symbol
 """
@@ -538,6 +599,10 @@ ORACLES = {
     "close_moving_average": CLOSE_MOVING_AVERAGE_SQL,
     "hourly_volatility": HOURLY_VOLATILITY_SQL,
     "candle_reconcile_ticks": CANDLE_RECONCILE_TICKS_SQL,
+    "candle_retention_job": CANDLE_RETENTION_JOB_SQL,
+    "lead_symbol_beta": LEAD_SYMBOL_BETA_SQL,
+    "quote_latency_hourly": QUOTE_LATENCY_HOURLY_SQL,
+    "quote_tick_drift": QUOTE_TICK_DRIFT_SQL,
 }
 
 # The clean rule over distinct messages, as a deduplicating clean lake yields.

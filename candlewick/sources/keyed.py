@@ -109,6 +109,20 @@ def upsert(
     _remove(spark, f"{staging}/merged")
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_by: str, staging: str) -> None:
+    """Replace the partitions of the table at ``path`` that ``rows`` has rows for.
+
+    The rows may come from the table itself, as they are written to ``staging`` first.
+    If a run dies while it replaces partitions, the next one with the same ``staging``
+    finds all their rows there and replaces them again.
+    """
+    spark = rows.sparkSession
+    if not _finished(spark, f"{staging}/replacement"):
+        rows.write.mode("overwrite").parquet(f"{staging}/replacement")
+    _partitioned_writer(spark.read.schema(rows.schema).parquet(f"{staging}/replacement"), partition_by).parquet(path)
+    _remove(spark, f"{staging}/replacement")  # written by this job and no longer read
+
+
 def read_keyed(spark: SparkSession, path: str, partition_by: str | None = None, schema: StructType | None = None) -> DataFrame:
     """Read a keyed table back, without its partition helper column.
 

@@ -12,6 +12,7 @@ from candlewick.session import configure
 
 MESSAGES = "tick_messages"
 QUOTES = "quote_responses"
+QUOTE_REQUESTS = "quote_requests"
 RAW_ARCHIVE = "raw_archive"
 PRICE_TICKS = "price_ticks"
 CANDLE_LOG = "candle_log"
@@ -25,6 +26,7 @@ QUOTE_SCHEMA = (
     "response_id bigint, requested_symbol string, status int, body string, "
     "fetched_at timestamp"
 )
+QUOTE_REQUEST_SCHEMA = "response_id bigint, sent_at timestamp"
 RAW_SCHEMA = "value string"
 TICK_TABLE_SCHEMA = "event_time bigint, event_timestamp timestamp, symbol string, price double"
 CANDLE_SCHEMA = (
@@ -36,6 +38,7 @@ CLEAN_TICK_SCHEMA = "symbol string, price double, event_time bigint, event_times
 SCHEMAS = {
     MESSAGES: MESSAGE_SCHEMA,
     QUOTES: QUOTE_SCHEMA,
+    QUOTE_REQUESTS: QUOTE_REQUEST_SCHEMA,
     RAW_ARCHIVE: RAW_SCHEMA,
     PRICE_TICKS: TICK_TABLE_SCHEMA,
     CANDLE_LOG: CANDLE_SCHEMA,

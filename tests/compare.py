@@ -52,7 +52,7 @@ def rows_of_spark(df):
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
-def rows_of_duckdb(sql: str, folder: str, tables=("tick_messages", "quote_responses", "raw_archive", "price_ticks", "candle_log")):
+def rows_of_duckdb(sql: str, folder: str, tables=("tick_messages", "quote_responses", "quote_requests", "raw_archive", "price_ticks", "candle_log")):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in tables:
