@@ -38,8 +38,8 @@ FURNITURE = frozenset(
 ARTICLE = frozenset(("article", "main"))
 PUNCTUATION = re.compile(r"[.,;:!?。,、]")
 SPACE = re.compile(r"\s+")
-# A path is content from this share of the best path's score.
-LEAST_SHARE = 0.2
+# A path is content from this share of the best path's score; less would let one good neighbour make a bare link content.
+LEAST_SHARE = 0.35
 
 
 class _Blocks(HTMLParser):
