@@ -7,6 +7,10 @@ into one score and smoothed over neighbouring blocks. Paths above a share of the
 score are content, with the blocks that stand beside them in the same container, such
 as headings and short paragraphs. The container is the article element around a block
 or, without one, its parent.
+
+Names such as "sidebar" or "comments" mark furniture only where little of the page's text
+stands under them, or where a stronger text stands elsewhere: wrappers of whole pages
+carry such names too.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from math import log1p
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,16 +35,44 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SKIPPED = frozenset(
     "aside button canvas dialog embed footer form head iframe input menu nav noscript object option script select style "
     "svg template textarea title".split())
-# Words of a class, id or role that mark furniture of the page.
+# Words of a class, id or role that can mark furniture of the page.
 FURNITURE = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice popup "
     "promo promoted related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# With these words, a name tells how the page around is laid out, as in "has-sidebar".
+LAYOUT = frozenset("has no not with without".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = frozenset(("article", "main"))
 PUNCTUATION = re.compile(r"[.,;:!?。,、]")
 SPACE = re.compile(r"\s+")
 # A path is content from this share of the best path's score; less would let one good neighbour make a bare link content.
 LEAST_SHARE = 0.35
+# A name marks furniture without a look at the scores if less than this share of the unlinked text is under it.
+SMALL_SHARE = 0.3
+
+
+class _Element(NamedTuple):
+    tag: str
+    number: int
+    skipped: bool
+    names: frozenset[str]  # furniture names of this element and those around it
+    aside: bool  # a heading or paragraph with such a name
+
+
+class _Block(NamedTuple):
+    path: str
+    container: int
+    text: str
+    linked: int  # characters in links
+    names: frozenset[str]
+    aside: bool
+
+
+def _furniture_names(attrs: list) -> frozenset[str]:
+    """The names in class, id and role that have a word for furniture."""
+    names = (name for key, value in attrs if key in ("class", "id", "role") and value for name in value.lower().split())
+    return frozenset(name for name in names if FURNITURE & (words := set(re.split(r"[^a-z]+", name))) and not LAYOUT & words)
 
 
 class _Blocks(HTMLParser):
@@ -47,19 +80,21 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, number of the element, skipped
+        self.open: list[_Element] = []
         self.elements = 0
-        self.blocks: list[tuple[str, int, str, int]] = []  # path, container, text, characters in links
+        self.blocks: list[_Block] = []
+        self.titled: set[str] = set()  # furniture names around a top heading
         self.parts: list[str] = []
         self.linked = 0
 
     def end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            around = [(tag, n) for tag, n, _ in self.open if tag in BLOCKS]
-            articles = [n for tag, n in around if tag in ARTICLE]
-            container = articles[-1] if articles else around[-2][1] if len(around) > 1 else 0
-            self.blocks.append(("/".join(tag for tag, _ in around), container, text, min(self.linked, len(text))))
+            around = [e for e in self.open if e.tag in BLOCKS]
+            articles = [e.number for e in around if e.tag in ARTICLE]
+            container = articles[-1] if articles else around[-2].number if len(around) > 1 else 0
+            names, aside = (around[-1].names, around[-1].aside) if around else (frozenset(), False)
+            self.blocks.append(_Block("/".join(e.tag for e in around), container, text, min(self.linked, len(text)), names, aside))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -70,13 +105,20 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        inside = {t for t, _, _ in self.open}
-        names = {w for key, value in attrs if key in ("class", "id", "role") and value for w in re.split(r"[^a-z]+", value.lower())}
         hidden = any(key == "hidden" for key, _ in attrs)
-        skipped = (tag in SKIPPED or hidden or tag == "header" and not inside & ARTICLE
-                   or tag not in ("html", "body", *ARTICLE) and bool(names & FURNITURE))
+        skipped = tag in SKIPPED or hidden or tag == "header" and not any(e.tag in ARTICLE for e in self.open)
+        names, aside = self.open[-1].names if self.open else frozenset(), False
+        if tag == "main":
+            names = frozenset()  # what is around the main element wraps the page, whatever its name
+        elif attrs and tag in BLOCKS and tag not in ("html", "body", "article") and (own := _furniture_names(attrs)):
+            if tag == "p" or tag in HEADINGS:
+                aside = True
+            else:
+                names |= own
+        if tag == "h1":
+            self.titled |= names
         self.elements += 1
-        self.open.append((tag, self.elements, skipped or bool(self.open) and self.open[-1][2]))
+        self.open.append(_Element(tag, self.elements, skipped or bool(self.open) and self.open[-1].skipped, names, aside))
 
     def _close_implied(self, tag: str) -> None:
         """A block ends an open paragraph; a list item, row or cell ends the one before it."""
@@ -87,27 +129,56 @@ class _Blocks(HTMLParser):
         else:
             ends, within = "p", ("article", "td", "th", "li", "div", "section", "blockquote")
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == ends:
+            if self.open[i].tag == ends:
                 del self.open[i:]
                 return
-            if self.open[i][0] in within:
+            if self.open[i].tag in within:
                 return
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        if not (self.open and self.open[-1].skipped):
             self.parts.append(data)
-            if any(tag == "a" for tag, _, _ in self.open[-4:]):
+            if any(e.tag == "a" for e in self.open[-4:]):
                 self.linked += len(data)
 
 
+def _path_scores(blocks: list[_Block]) -> dict[str, float]:
+    """Each path's best score among its blocks, smoothed over neighbours."""
+    totals: dict[str, list[float]] = defaultdict(lambda: [0, 0, 0, 0])
+    for b in blocks:
+        for i, n in enumerate((1, len(b.text), len(PUNCTUATION.findall(b.text)), b.linked)):
+            totals[b.path][i] += n
+    scores = {path: log1p(size / n) * (1 + log1p(marks / n)) * (1 - linked / size) for path, (n, size, marks, linked) in totals.items()}
+    own = [scores[b.path] for b in blocks]
+    best: dict[str, float] = defaultdict(float)
+    for i, (b, s) in enumerate(zip(blocks, own)):
+        best[b.path] = max(best[b.path], (2 * s + own[max(i - 1, 0)] + own[min(i + 1, len(own) - 1)]) / 4)
+    return best
+
+
+def _without_furniture(blocks: list[_Block], titled: set[str]) -> list[_Block]:
+    """Leave out the blocks under names that mark furniture on this page."""
+    under: dict[str, int] = defaultdict(int)
+    for b in blocks:
+        for name in b.names:
+            under[name] += len(b.text) - b.linked
+    small = SMALL_SHARE * sum(len(b.text) - b.linked for b in blocks)
+    blocks = [b for b in blocks if all(under[name] >= small for name in b.names)]
+    for name in sorted(under.keys() - titled, key=lambda name: (under[name], name)):
+        inside, outside = [b for b in blocks if name in b.names], [b for b in blocks if name not in b.names]
+        if inside and outside and max(_path_scores(outside).values()) >= max(_path_scores(inside).values()):
+            blocks = outside
+    return blocks
+
+
 def main_text(html: str | None) -> str:
     """The content blocks of a page in order, one to a line; empty for NULL and pages without text."""
     page, html = _Blocks(), html or ""
@@ -117,23 +188,17 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_block()
+    blocks = _without_furniture(page.blocks, page.titled)
     # Where a page marks its article, the text around it is out of the running.
-    blocks = [b for b in page.blocks if ARTICLE & set(b[0].split("/"))] or page.blocks
+    blocks = [b for b in blocks if ARTICLE & set(b.path.split("/"))] or blocks
     if not blocks:
         return ""
-    totals: dict[str, list[float]] = defaultdict(lambda: [0, 0, 0, 0])
-    for path, _, text, linked in blocks:
-        for i, n in enumerate((1, len(text), len(PUNCTUATION.findall(text)), linked)):
-            totals[path][i] += n
-    scores = {path: log1p(size / n) * (1 + log1p(marks / n)) * (1 - linked / size) for path, (n, size, marks, linked) in totals.items()}
-    own = [scores[path] for path, *_ in blocks]
-    smooth = [(2 * s + own[max(i - 1, 0)] + own[min(i + 1, len(own) - 1)]) / 4 for i, s in enumerate(own)]
-    best: dict[str, float] = defaultdict(float)
-    for (path, *_), score in zip(blocks, smooth):
-        best[path] = max(best[path], score)
+    best = _path_scores(blocks)
     least = LEAST_SHARE * max(best.values())
-    content = {container for path, container, *_ in blocks if best[path] >= least}
-    return "\n".join(text for _, container, text, _ in blocks if container in content)
+    # A heading or paragraph named like furniture is content only for the sake of others in its container.
+    strong = [b for b in blocks if best[b.path] >= least]
+    content = {b.container for b in strong if not b.aside} or {b.container for b in strong}
+    return "\n".join(b.text for b in blocks if b.container in content)
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

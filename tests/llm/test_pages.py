@@ -24,6 +24,22 @@ def test_main_text_leaves_out_the_page_around_it():
     assert main_text(None) == main_text("") == main_text("<nav>x</nav><p") == ""
 
 
+def test_furniture_names_do_not_take_the_main_text_along():
+    text = "<h1>Head</h1><p>A long text, with commas, and stops. More of it, and more.</p>"
+    want = "Head\nA long text, with commas, and stops. More of it, and more."
+    for name in ("content has-sidebar", "no-sidebar", "layout-sidebar-left"):
+        assert main_text(f"<div class='{name}'><article>{text}</article><div class=sidebar>Hot, now.</div></div>") == want
+        assert main_text(f"<div>Enable scripts, please.</div><div class='{name}'><main>{text}</main></div>") == want
+        assert want in main_text(f"<body><div class='{name}'>{text}</div></body>")
+    named = "<article><p>One, two, three, and four.</p><h2 id=related-work>Related work</h2><p class=notice>Mind <b class=alert>this</b>.</p></article>"
+    assert main_text(named) == "One, two, three, and four.\nRelated work\nMind this."
+    posts = "".join(f"<div class='row layout-menu'><p>Part {i}, of a text, in rows.</p></div>" for i in range(9))
+    assert main_text(posts).count("\n") == 8
+    # Made-up comments, more of them than text.
+    thread = "<section id=comments>" + "<div><p>Nice, really nice, post!</p></div>" * 20 + "</section>"
+    assert main_text(f"<article>{text}</article>{thread}") == main_text(f"<div>{text}</div>{thread}") == want
+
+
 def test_path_ratios_choose_among_marked_articles():
     text = "<article><h1>Head</h1><p>A long text, with commas, and stops. More of it, and more.</p><p>End.</p></article>"
     assert main_text(f"<main>{text}<div><article><ul><li><a href=/2>Read this too</a></ul></article></div></main>") == (
