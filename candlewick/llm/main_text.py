@@ -50,6 +50,8 @@ SPACE = re.compile(r"\s+")
 LEAST_SHARE = 0.35
 # A name marks furniture without a look at the scores if less than this share of the unlinked text is under it.
 SMALL_SHARE = 0.3
+# Where the main text stands beside the article elements, paths in them are content from this share of the best score.
+TEASER_SHARE = 0.6
 
 
 class _Element(NamedTuple):
@@ -165,7 +167,10 @@ def _path_scores(blocks: list[_Block]) -> dict[str, float]:
 
 
 def _without_furniture(blocks: list[_Block], titled: set[str]) -> list[_Block]:
-    """Leave out the blocks under names that mark furniture on this page."""
+    """Leave out the blocks under names that mark furniture on this page.
+
+    A name with much text under it does so if an article with a top heading or a stronger text stands elsewhere.
+    """
     under: dict[str, int] = defaultdict(int)
     for b in blocks:
         for name in b.names:
@@ -174,11 +179,23 @@ def _without_furniture(blocks: list[_Block], titled: set[str]) -> list[_Block]:
     blocks = [b for b in blocks if all(under[name] >= small for name in b.names)]
     for name in sorted(under.keys() - titled, key=lambda name: (under[name], name)):
         inside, outside = [b for b in blocks if name in b.names], [b for b in blocks if name not in b.names]
-        if inside and outside and max(_path_scores(outside).values()) >= max(_path_scores(inside).values()):
+        if inside and outside and (any(b.path.endswith("/h1") and ARTICLE & set(b.path.split("/")) for b in outside)
+                                   or max(_path_scores(outside).values()) >= max(_path_scores(inside).values())):
             blocks = outside
     return blocks
 
 
+def _articles_hold_the_text(blocks: list[_Block], best: dict[str, float], marked: set[str]) -> bool:
+    """Whether the main text is in article elements, not beside teasers or comments that are marked as articles.
+
+    It is beside them if the best path and most of the unlinked text are, and no article has a top heading.
+    """
+    if not marked or any(path.endswith("/h1") for path in marked):
+        return bool(marked)
+    inside = sum(len(b.text) - b.linked for b in blocks if b.path in marked)
+    return 2 * inside >= sum(len(b.text) - b.linked for b in blocks) or max(best, key=best.get) in marked
+
+
 def main_text(html: str | None) -> str:
     """The content blocks of a page in order, one to a line; empty for NULL and pages without text."""
     page, html = _Blocks(), html or ""
@@ -189,14 +206,18 @@ def main_text(html: str | None) -> str:
     page.close()
     page.end_block()
     blocks = _without_furniture(page.blocks, page.titled)
-    # Where a page marks its article, the text around it is out of the running.
-    blocks = [b for b in blocks if ARTICLE & set(b.path.split("/"))] or blocks
     if not blocks:
         return ""
     best = _path_scores(blocks)
-    least = LEAST_SHARE * max(best.values())
+    marked = {path for path in best if ARTICLE & set(path.split("/"))}
+    top, top_marked = max(best.values()), max((best[path] for path in marked), default=0)
+    if _articles_hold_the_text(blocks, best, marked):
+        # Text around the articles is content only if it is as strong as the best in them.
+        least = {path: LEAST_SHARE * top_marked if path in marked else top_marked for path in best}
+    else:
+        least = {path: (TEASER_SHARE if path in marked else LEAST_SHARE) * top for path in best}
     # A heading or paragraph named like furniture is content only for the sake of others in its container.
-    strong = [b for b in blocks if best[b.path] >= least]
+    strong = [b for b in blocks if best[b.path] >= least[b.path]]
     content = {b.container for b in strong if not b.aside} or {b.container for b in strong}
     return "\n".join(b.text for b in blocks if b.container in content)
 
@@ -212,8 +233,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages`` (``page_id, url, html``).
 
-    Where a page marks articles with ``article`` or ``main`` elements, only text inside
-    them is considered. Repeated rows give repeated results; other columns are ignored.
+    Repeated rows give repeated results; other columns are ignored.
     """
     return pages.select(F.col("page_id").cast("bigint"), "url", "html").mapInArrow(
         _texts, "page_id bigint, url string, text string, n_chars bigint")

@@ -46,6 +46,18 @@ def test_path_ratios_choose_among_marked_articles():
         "Head\nA long text, with commas, and stops. More of it, and more.\nEnd.")
 
 
+def test_main_text_beside_articles_is_found():
+    text = "<h1>Head</h1>" + "<p>A long text, with commas, and stops. More of it, and more, until the very end.</p>" * 9
+    want = main_text(f"<div>{text}</div>")
+    assert want.count("\n") == 9
+    teasers = "<section>" + "<article><h3><a href=/2>Read this too</a></h3><p>It is short</p></article>" * 4 + "</section>"
+    assert main_text(f"<div>{text}</div>{teasers}") == main_text(f"{teasers}<div>{text}</div>") == want
+    # Made-up comments, more of them than text.
+    thread = "<section>" + "<article><p>Nice post, really, and thanks.</p></article>" * 50 + "</section>"
+    assert main_text(f"<div>{text}</div>{thread}").startswith(want)
+    assert main_text(f"<div>Legal text, which is long, and has, as such texts do, many, many commas.</div><article>{text}</article>").endswith(want)
+
+
 def test_every_page_row_gives_a_text(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (1, None, None, 1), (2, "u", "<p>é</p>", 2)], "page_id bigint, url string, html string, text int")
     assert sorted((r["page_id"], r["text"], r["n_chars"]) for r in extract_text(pages).collect()) == [(1, "", 0), (1, "", 0), (2, "é", 1)]
