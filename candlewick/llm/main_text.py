@@ -6,7 +6,8 @@ in links; menus and notices don't. Each path's text and punctuation ratios are f
 into one score and smoothed over neighbouring blocks. Paths above a share of the best
 score are content, with the blocks that stand beside them in the same container, such
 as headings and short paragraphs. The container is the article element around a block
-or, without one, its parent.
+or, without one, its parent. Lists and tables beside content are content too, but those
+made of links only between two content blocks, as they are menus elsewhere.
 
 Names such as "sidebar" or "comments" mark furniture only where little of the page's text
 stands under them, or where a stronger text stands elsewhere: wrappers of whole pages
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterable, Iterator
 from html.parser import HTMLParser
 from math import log1p
 from typing import NamedTuple
@@ -44,10 +45,11 @@ FURNITURE = frozenset(
 LAYOUT = frozenset("has no not with without".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = frozenset(("article", "main"))
+LISTS = frozenset("dl ol table ul".split())
 PUNCTUATION = re.compile(r"[.,;:!?。,、]")
 SPACE = re.compile(r"\s+")
-# A path is content from this share of the best path's score; less would let one good neighbour make a bare link content.
-LEAST_SHARE = 0.35
+# A path is content from this share of the best path's score, unless most of its text is in links.
+LEAST_SHARE = 0.2
 # A name marks furniture without a look at the scores if less than this share of the unlinked text is under it.
 SMALL_SHARE = 0.3
 # Where the main text stands beside the article elements, paths in them are content from this share of the best score.
@@ -65,6 +67,7 @@ class _Element(NamedTuple):
 class _Block(NamedTuple):
     path: str
     container: int
+    lists: tuple[tuple[int, int], ...]  # the lists and tables around it, each after the element that it stands in
     text: str
     linked: int  # characters in links
     names: frozenset[str]
@@ -95,8 +98,9 @@ class _Blocks(HTMLParser):
             around = [e for e in self.open if e.tag in BLOCKS]
             articles = [e.number for e in around if e.tag in ARTICLE]
             container = articles[-1] if articles else around[-2].number if len(around) > 1 else 0
+            lists = tuple((around[i - 1].number if i else 0, e.number) for i, e in enumerate(around) if e.tag in LISTS)
             names, aside = (around[-1].names, around[-1].aside) if around else (frozenset(), False)
-            self.blocks.append(_Block("/".join(e.tag for e in around), container, text, min(self.linked, len(text)), names, aside))
+            self.blocks.append(_Block("/".join(e.tag for e in around), container, lists, text, min(self.linked, len(text)), names, aside))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -196,6 +200,28 @@ def _articles_hold_the_text(blocks: list[_Block], best: dict[str, float], marked
     return 2 * inside >= sum(len(b.text) - b.linked for b in blocks) or max(best, key=best.get) in marked
 
 
+def _mostly_links(keyed: Iterable[tuple[Hashable, _Block]]) -> set:
+    """The keys whose blocks have more than half of their text in links."""
+    unlinked: dict[Hashable, int] = defaultdict(int)
+    for key, b in keyed:
+        unlinked[key] += len(b.text) - 2 * b.linked
+    return {key for key, n in unlinked.items() if n < 0}
+
+
+def _with_lists(blocks: list[_Block], content: set[int]) -> list[_Block]:
+    """The blocks of the containers in ``content``, with the lists and tables that stand in these."""
+    ends: dict[int, list[int]] = {}  # first and last block of each container
+    for i, b in enumerate(blocks):
+        if b.container in content:
+            ends.setdefault(b.container, [i, i])[1] = i
+    links = _mostly_links((n, b) for b in blocks for _, n in b.lists)
+
+    def beside(i: int, b: _Block) -> bool:
+        return any(around in ends and (n not in links or ends[around][0] < i < ends[around][1]) for around, n in b.lists)
+
+    return [b for i, b in enumerate(blocks) if b.container in content or beside(i, b)]
+
+
 def main_text(html: str | None) -> str:
     """The content blocks of a page in order, one to a line; empty for NULL and pages without text."""
     page, html = _Blocks(), html or ""
@@ -217,9 +243,10 @@ def main_text(html: str | None) -> str:
     else:
         least = {path: (TEASER_SHARE if path in marked else LEAST_SHARE) * top for path in best}
     # A heading or paragraph named like furniture is content only for the sake of others in its container.
-    strong = [b for b in blocks if best[b.path] >= least[b.path]]
+    links = _mostly_links((b.path, b) for b in blocks)
+    strong = [b for b in blocks if best[b.path] >= least[b.path] and b.path not in links] or blocks
     content = {b.container for b in strong if not b.aside} or {b.container for b in strong}
-    return "\n".join(b.text for b in blocks if b.container in content)
+    return "\n".join(b.text for b in _with_lists(blocks, content))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

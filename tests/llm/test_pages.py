@@ -58,6 +58,18 @@ def test_main_text_beside_articles_is_found():
     assert main_text(f"<div>Legal text, which is long, and has, as such texts do, many, many commas.</div><article>{text}</article>").endswith(want)
 
 
+def test_lists_and_tables_between_long_paragraphs_are_kept():
+    long = "<p>" + "A long text, of many words, and more of them. " * 13 + "</p>"
+    items = "<ul><li>Two eggs<li>Some salt<li>Oil</ul>"
+    table = "<table><tr><th>Size<th>Price<tr><td>Small<td>3</table>"
+    links = "<ul><li><a href=/a>First page</a><li><a href=/b>Second page</a></ul>"
+    got = main_text(f"<body>{links}<div>{long}{items}{long}{table}{long}{links}{long}<h2>Needs</h2>{items}</div>{links}").split("\n")
+    assert [line for line in got if len(line) < 99] == [
+        "Two eggs", "Some salt", "Oil", "Size", "Price", "Small", "3", "First page", "Second page", "Needs", "Two eggs", "Some salt", "Oil"]
+    assert main_text(f"{links}{long}{links}").count("\n") == 0
+    assert main_text(links) == "First page\nSecond page"
+
+
 def test_every_page_row_gives_a_text(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (1, None, None, 1), (2, "u", "<p>é</p>", 2)], "page_id bigint, url string, html string, text int")
     assert sorted((r["page_id"], r["text"], r["n_chars"]) for r in extract_text(pages).collect()) == [(1, "", 0), (1, "", 0), (2, "é", 1)]
