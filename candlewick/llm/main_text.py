@@ -48,6 +48,7 @@ ARTICLE = frozenset(("article", "main"))
 LISTS = frozenset("dl ol table ul".split())
 PUNCTUATION = re.compile(r"[.,;:!?。,、]")
 SPACE = re.compile(r"\s+")
+TAG_START = re.compile(r"<[a-zA-Z/!?]")
 # A path is content from this share of the best path's score, unless most of its text is in links.
 LEAST_SHARE = 0.2
 # A name marks furniture without a look at the scores if less than this share of the unlinked text is under it.
@@ -225,9 +226,8 @@ def _with_lists(blocks: list[_Block], content: set[int]) -> list[_Block]:
 def main_text(html: str | None) -> str:
     """The content blocks of a page in order, one to a line; empty for NULL and pages without text."""
     page, html = _Blocks(), html or ""
-    last = html.rfind("<")
-    if last > html.rfind(">") and html[last + 1 : last + 2] not in " \n":
-        html = html[:last]  # the page was cut off inside a tag
+    if cut := TAG_START.search(html, html.rfind(">") + 1):
+        html = html[:cut.start()]  # the page was cut off inside a tag
     page.feed(html)
     page.close()
     page.end_block()

@@ -70,6 +70,15 @@ def test_lists_and_tables_between_long_paragraphs_are_kept():
     assert main_text(links) == "First page\nSecond page"
 
 
+def test_only_a_tag_that_the_page_was_cut_off_in_is_dropped():
+    # Made-up pages, cut off on purpose.
+    for end in ("<5% of cases, and more", "<", "< 5", "<= 5 &amp; more", "<5 <6"):
+        assert main_text("<p>Under " + end) == "Under " + end.replace("&amp;", "&")
+        assert main_text("<p>Under " + end + " <a href='x <5") == "Under " + end.replace("&amp;", "&")
+    for end in ("<a href='x", "</p", "<!-- x", "<?xml"):
+        assert main_text("<p>Under " + end) == "Under"
+
+
 def test_every_page_row_gives_a_text(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (1, None, None, 1), (2, "u", "<p>é</p>", 2)], "page_id bigint, url string, html string, text int")
     assert sorted((r["page_id"], r["text"], r["n_chars"]) for r in extract_text(pages).collect()) == [(1, "", 0), (1, "", 0), (2, "é", 1)]
