@@ -110,22 +110,25 @@ class UrlModel(NamedTuple):
         """Add ``block_chance`` to rows with a URL's parts."""
         if self.trees is None:
             return parts.withColumn("block_chance", F.lit(0.0))
-        # One row per suffix of the bounded training sample.
-        known = parts.withColumn("suffix", _suffix()).join(F.broadcast(self.suffixes), "suffix", "left")
+        known = parts.withColumn("suffix", _suffix()).join(self.suffixes, "suffix", "left")
         scored = self.trees.transform(known.withColumn("features", array_to_vector(_features())))
         return scored.withColumn("block_chance", vector_to_array("probability")[1]).select(*parts.columns, "block_chance")
 
 
 def fit_urls(labelled: DataFrame, rows: int = TRAINING_ROWS) -> UrlModel:
-    """Fit on at most about ``rows`` of the labelled URLs (``url, blocked``); both kinds weigh the same."""
-    parts = with_parts(training_sample(labelled.filter("url IS NOT NULL AND blocked IS NOT NULL"), "url", rows))
-    seen = staged(parts.withColumn("suffix", _suffix()), "labelled_urls")
+    """Fit on labelled URLs (``url, blocked``); both kinds weigh the same.
+
+    The trees see at most about ``rows`` of them; the share of blocked URLs per suffix covers all.
+    """
+    usable = labelled.filter("url IS NOT NULL AND blocked IS NOT NULL")
+    seen = staged(with_parts(training_sample(usable, "url", rows)).withColumn("suffix", _suffix()), "labelled_urls")
     found = {r["blocked"]: r["count"] for r in seen.groupBy("blocked").count().collect()}
-    suffixes = staged(seen.groupBy("suffix").agg(((F.count_if("blocked") + 1) / (F.count("*") + 2)).alias("suffix_blocked")), "suffixes")
+    suffixes = staged(with_parts(usable).groupBy(_suffix().alias("suffix")).agg(
+        ((F.count_if("blocked") + 1) / (F.count("*") + 2)).alias("suffix_blocked")), "suffixes")
     if len(found) < 2:
         return UrlModel(None, suffixes)
     weight = F.when(F.col("blocked"), 0.5 / found[True]).otherwise(0.5 / found[False]) * sum(found.values())
-    rows_ = staged(seen.join(F.broadcast(suffixes), "suffix").select(
+    rows_ = staged(seen.join(suffixes, "suffix").select(
         F.col("blocked").cast("double").alias("label"), weight.alias("weight"), _features().alias("look")), "url_looks")
     trees = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=7, weightCol="weight")
     return UrlModel(trees.fit(rows_.select("label", "weight", array_to_vector("look").alias("features"))), suffixes)

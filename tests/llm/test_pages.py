@@ -112,6 +112,14 @@ def test_url_trees_find_hosts_they_have_not_seen(spark):
     assert got.filter((F.col("block_chance") > 0.5) != F.col("blocked")).count() == 0
 
 
+def test_suffix_shares_cover_all_labelled_urls(spark):
+    urls = [(f"http://h{i}.{'rare' if i % 100 == 0 else 'com'}/", i % 200 == 0 or i % 3 == 0) for i in range(1000)]
+    model = url_filter.fit_urls(spark.createDataFrame(urls, "url string, blocked boolean"), rows=50)
+    blocked = {suffix: [b for url, b in urls if url.endswith(f".{suffix}/")] for suffix in ("rare", "com")}
+    assert {r["suffix"]: r["suffix_blocked"] for r in model.suffixes.collect()} == {
+        suffix: (sum(b) + 1) / (len(b) + 2) for suffix, b in blocked.items()}
+
+
 def test_top_scores_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = [(i, [float(x) for x in rng.normal(0, 0.2, 8)]) for i in range(300)]
