@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -137,6 +138,21 @@ def test_top_scores_equal_brute_force(spark):
     assert [tuple(r) for r in got] == want
 
 
+def test_top_scores_of_large_components_are_exact(spark, monkeypatch):
+    monkeypatch.setattr(top_scores, "CANDIDATE_ROWS", 50)  # several blocks
+    rng = np.random.default_rng(6)
+    for sizes in ([0.2, 2e4], [0.2, 1e6, 3e7], [0.2, 1e9, 1e20, 3e38]):
+        v = (rng.uniform(-1, 1, (200, 6)) * rng.choice(sizes, (200, 1))).astype(np.float32)
+        df = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(v)], "vec_id bigint, embedding array<float>")
+        got = top_scores.top_scores(top_scores.quantized(df), F.col("vec_id") % 20 == 0, k=9).orderBy("query_id", "rank").collect()
+        x = [[math.floor(64 * a) for a in row] for row in v.tolist()]
+        want = []
+        for q in range(0, 200, 20):
+            scores = sorted((-sum(a * b for a, b in zip(x[q], x[i])), i) for i in range(200) if i != q)[:9]
+            want += [(q, n + 1, i, -s if -2**63 <= -s < 2**63 else None) for n, (s, i) in enumerate(scores)]
+        assert [tuple(r) for r in got] == want
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
