@@ -27,8 +27,12 @@ DIGITS_WITH_FRACTION = r"^[0-9]+(\.[0-9]*)?$"
 JSON_BLANKS = " \t\r\n"
 
 
-# Stands behind a text while it is parsed, to tell whether the text ended where its value did.
-END_MARK = "~end~"
+def _end_mark(text: Column) -> Column:
+    """Stands behind a text while it is parsed, to tell whether the text ended where its value did.
+
+    It is a hash of the text, so no text can hold its own mark.
+    """
+    return F.concat(F.lit("end"), F.xxhash64(text).cast("string"))
 
 
 def parse(text: Column) -> Column:
@@ -38,18 +42,21 @@ def parse(text: Column) -> Column:
     is parsed as the first item of an array whose second item is a mark: text after
     the value then either breaks the array or moves the mark.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _end_mark(text), F.lit('"]')))
+
+
+def is_json(text: Column, parsed: Column) -> Column:
+    """True when all of ``text`` is one valid JSON value."""
+    ended = F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_end_mark(text))
+    return parsed.isNotNull() & ended & F.variant_get(parsed, "$[2]", "variant").isNull()
 
 
 def is_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is valid JSON whose top-level value is an object.
 
-    Valid JSON is an object exactly when its first non-blank character is ``{``. Text
-    after the object makes it invalid.
+    Valid JSON is an object exactly when its first non-blank character is ``{``.
     """
-    ended = F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(F.lit(END_MARK)) & F.variant_get(parsed, "$[2]", "variant").isNull()
-    first = F.substring(F.ltrim(text, F.lit(JSON_BLANKS)), 1, 1)
-    return parsed.isNotNull() & (first == F.lit("{")) & ended
+    return is_json(text, parsed) & (F.substring(F.ltrim(text, F.lit(JSON_BLANKS)), 1, 1) == F.lit("{"))
 
 
 def field(parsed: Column, name: str) -> Column:

@@ -363,7 +363,11 @@ def fill_gaps(candles: DataFrame) -> DataFrame:
     minute = F.expr("INTERVAL 1 MINUTE")
     known = base.withColumn("_next", in_day).join(days.select("symbol", "_day", next_day.alias("_next_day")), ["symbol", "_day"])
     until = F.coalesce("_next", "_next_day", F.col("window_start") + minute)
-    rows = known.withColumn("_minute", F.explode(F.sequence("window_start", until - minute, minute)))
+    # Days first, then the minutes of each: a gap of years is never one array.
+    day, one_day = F.date_trunc("day", "window_start"), F.expr("INTERVAL 1 DAY")
+    days_on = known.withColumn("_last", until - minute).withColumn("_from", F.explode(F.sequence(day, "_last", one_day)))
+    rows = days_on.withColumn("_minute", F.explode(F.sequence(
+        F.greatest("window_start", "_from"), F.least("_last", F.col("_from") + one_day - minute), minute)))
     filled = F.col("_minute") > F.col("window_start")
     prices = [F.when(filled, F.col("close_price")).otherwise(F.col(c)).alias(c) for c in PRICE_COLUMNS]
     return rows.select(

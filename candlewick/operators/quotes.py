@@ -28,13 +28,13 @@ def with_decoded(responses: DataFrame) -> DataFrame:
     configure(responses.sparkSession)
     parsed_df = responses.withColumn("_v", J.parse(F.col("body")))
     v = F.col("_v")
-    obj = J.is_object(F.col("body"), v)
+    valid, obj = J.is_json(F.col("body"), v), J.is_object(F.col("body"), v)
     symbol = F.when(obj, J.quote_symbol(v))
     price = F.when(obj, J.quote_price(v))
     status_ok = F.coalesce(F.col("status").between(200, 299), F.lit(False))
     outcome: Column = (
         F.when(~status_ok, F.lit(HTTP_ERROR))
-        .when(v.isNull(), F.lit(MALFORMED_JSON))
+        .when(~F.coalesce(valid, F.lit(False)), F.lit(MALFORMED_JSON))
         .when(F.col("symbol").isNull(), F.lit(BAD_SYMBOL))
         .when(F.col("price").isNull(), F.lit(BAD_PRICE))
         .otherwise(F.lit(OK))

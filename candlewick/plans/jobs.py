@@ -69,6 +69,7 @@ def retain_candles(spark: SparkSession, table: str, cutoff: datetime, staging: s
     hours that have come of age since the last. If a run fails, run it again with the
     same ``staging``: no candle is lost.
     """
+    keyed.finish_replacement(spark, table, "part_hour", staging)
     stored = spark.read.schema(f"{CANDLE_SCHEMA}, part_hour bigint").parquet(table)
     old = stored.filter((F.col("part_hour") < int(cutoff.strftime("%Y%m%d%H"))))
     hour = F.date_trunc("hour", "window_start")

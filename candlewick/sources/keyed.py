@@ -25,6 +25,9 @@ from pyspark.sql.types import StructType
 
 from candlewick.session import new_work_dir
 
+# Up to so many touched partitions are named to the scan one by one.
+PRUNED_PARTITIONS = 1000
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
@@ -80,13 +83,7 @@ def upsert(
     spark = updates.sparkSession
     staging = staging or new_work_dir(spark, "upsert")
     cols = updates.columns
-    if _finished(spark, f"{staging}/merged"):
-        # An earlier try of this upsert died while it replaced partitions, some of which
-        # may be missing now. Its merge holds all their rows.
-        _partitioned_writer(spark.read.schema(updates.schema).parquet(f"{staging}/merged"), partition_by).parquet(path)
-        _remove(spark, f"{staging}/updates")
-        _remove(spark, f"{staging}/merged")
-        return
+    finish_replacement(spark, path, partition_by, staging)
     updates.write.mode("overwrite").parquet(f"{staging}/updates")
     staged = spark.read.schema(updates.schema).parquet(f"{staging}/updates")
     if not _exists(spark, path):
@@ -95,32 +92,41 @@ def upsert(
         return
     current = spark.read.schema(updates.schema).parquet(path)
     if partition_by:
-        # The partitions one batch of updates touches: a short list (a few hours of
-        # candles), so it is fetched and given to the scan as literal partition filters.
-        touched = [r[0] for r in staged.select(partition_by).distinct().collect()]
-        current = current.filter(F.col(partition_by).isin(touched))
+        current = _in_touched_partitions(current, staged.select(partition_by).distinct(), partition_by)
     kept = current.select(*cols).join(staged.select(*key), list(key), "left_anti").select(*cols)
-    merged = kept.unionByName(staged)
-    merged.write.mode("overwrite").parquet(f"{staging}/merged")
-    result = spark.read.schema(updates.schema).parquet(f"{staging}/merged")
-    _partitioned_writer(result, partition_by).parquet(path)
-    # The two staging tables were written by this call and are no longer read.
-    _remove(spark, f"{staging}/updates")
-    _remove(spark, f"{staging}/merged")
+    replace_partitions(kept.unionByName(staged), path, partition_by, staging)
+    _remove(spark, f"{staging}/updates")  # written by this call and no longer read
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: str, staging: str) -> None:
+def _in_touched_partitions(current: DataFrame, touched: DataFrame, partition_by: str) -> DataFrame:
+    """The stored rows of the partitions listed in ``touched``.
+
+    A micro-batch touches a few hours, which go to the scan as literal partition
+    filters. A rebuild touches most of them; then the list stays on the cluster.
+    """
+    few = [r[0] for r in touched.limit(PRUNED_PARTITIONS + 1).collect()]
+    if len(few) <= PRUNED_PARTITIONS:
+        return current.filter(F.col(partition_by).isin(few))
+    return current.join(touched, partition_by, "left_semi")
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: str | None, staging: str) -> None:
     """Replace the partitions of the table at ``path`` that ``rows`` has rows for.
 
     The rows may come from the table itself, as they are written to ``staging`` first.
-    If a run dies while it replaces partitions, the next one with the same ``staging``
-    finds all their rows there and replaces them again.
+    If a run dies while it replaces partitions, some may be missing: the next run calls
+    :func:`finish_replacement` with the same ``staging`` before it reads the table.
     """
-    spark = rows.sparkSession
-    if not _finished(spark, f"{staging}/replacement"):
-        rows.write.mode("overwrite").parquet(f"{staging}/replacement")
-    _partitioned_writer(spark.read.schema(rows.schema).parquet(f"{staging}/replacement"), partition_by).parquet(path)
-    _remove(spark, f"{staging}/replacement")  # written by this job and no longer read
+    rows.write.mode("overwrite").parquet(f"{staging}/merged")
+    finish_replacement(rows.sparkSession, path, partition_by, staging)
+
+
+def finish_replacement(spark: SparkSession, path: str, partition_by: str | None, staging: str) -> None:
+    """Write the partitions that a run with this ``staging`` prepared; nothing if it left none."""
+    prepared = f"{staging}/merged"
+    if _finished(spark, prepared):
+        _partitioned_writer(spark.read.parquet(prepared), partition_by).parquet(path)
+        _remove(spark, prepared)  # written by ``replace_partitions`` and no longer read
 
 
 def read_keyed(spark: SparkSession, path: str, partition_by: str | None = None, schema: StructType | None = None) -> DataFrame:

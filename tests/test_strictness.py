@@ -70,3 +70,44 @@ def test_lateness_follows_file_names_not_file_sizes(spark, tmp_path):
     land("a.parquet", 0, 3)
     land("b.parquet", 3, 200)
     assert audits.late_ticks(spark.read.parquet(str(tmp_path / "topic"))).count() == 0
+
+
+@pytest.mark.parametrize("after", [",{}", "]", '],["x"', ',"~end~"]', ',"end1"]', " x"])
+def test_a_quote_with_text_after_its_object_is_malformed(spark, after):
+    rows = spark.createDataFrame(
+        [(1, "A", 200, '{"symbol":"A","price":"1.5"}' + after, T), (2, "A", 200, after, T), (3, "A", 200, "[1]", T)],
+        "response_id bigint, requested_symbol string, status int, body string, fetched_at timestamp")
+    found = {r["response_id"]: r["error"] for r in quotes.quote_rejects(rows).collect()}
+    assert found == {1: "malformed_json", 2: "malformed_json", 3: "bad_symbol"}
+
+
+def test_an_upsert_after_a_crashed_one_keeps_its_own_rows(spark, tmp_path):
+    path, staging = str(tmp_path / "table"), str(tmp_path / "staging")
+    first = keyed.hour_partition(spark.createDataFrame([_candle(0, 1.0), _candle(1, 2.0)], CANDLE_SCHEMA))
+    keyed.upsert(first, path, ["symbol", "window_start"], "part_hour", staging=staging)
+    # As if the next run had died after merging; then the job is run with corrected rows.
+    keyed.hour_partition(spark.createDataFrame([_candle(0, 1.0), _candle(1, 3.0)], CANDLE_SCHEMA)).write.parquet(f"{staging}/merged")
+    fixed = keyed.hour_partition(spark.createDataFrame([_candle(1, 4.0), _candle(90, 5.0)], CANDLE_SCHEMA))
+    keyed.upsert(fixed, path, ["symbol", "window_start"], "part_hour", staging=staging)
+    assert sorted(r["close_price"] for r in keyed.read_keyed(spark, path, "part_hour").collect()) == [1.0, 4.0, 5.0]
+
+
+def test_an_upsert_that_touches_many_partitions_equals_one_that_names_them(spark, tmp_path, monkeypatch):
+    rows = keyed.hour_partition(spark.createDataFrame([_candle(40 * i, 1.0) for i in range(9)], CANDLE_SCHEMA))
+    update = keyed.hour_partition(spark.createDataFrame([_candle(80 * i, 2.0) for i in range(4)], CANDLE_SCHEMA))
+    tables = []
+    for limit in (1000, 1):
+        monkeypatch.setattr(keyed, "PRUNED_PARTITIONS", limit)
+        path = str(tmp_path / f"t{limit}")
+        for df in (rows, update):
+            keyed.upsert(df, path, ["symbol", "window_start"], "part_hour", staging=f"{path}-staging")
+        tables.append(sorted(map(tuple, keyed.read_keyed(spark, path, "part_hour").collect())))
+    assert tables[0] == tables[1] and len(tables[0]) == 9
+
+
+def test_gaps_of_centuries_are_filled_day_by_day(spark):
+    late = dt.datetime(2074, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [_candle(0, 2.0), _candle(2, 3.0), (late, late + dt.timedelta(minutes=1), "A", 1.0, 1.0, 1.0, 1.0, 1)]
+    filled = candles.fill_gaps(spark.createDataFrame(rows, CANDLE_SCHEMA))
+    minutes = int((late - T).total_seconds()) // 60 + 1
+    assert filled.agg({"window_start": "count"}).first()[0] == filled.select("window_start").distinct().count() == minutes
