@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm import (
-    main_text, mixing, near_copies, packing, quality_rules, site_quality, token_counts, top_scores, url_filter,
+    infilling, main_text, mixing, near_copies, near_vectors, packing, quality_rules, site_quality, spelling,
+    token_counts, top_scores, url_filter,
 )
 from candlewick.sources.tables import read_table
 
@@ -62,3 +63,20 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract_text(read_table(spark, folder, "pages"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, as hashes of the new text and of the text restored from it."""
+    made = infilling.fill_in_middle(read_table(spark, folder, "documents"))
+    again = infilling.restored(F.col("output"), F.col("form"))
+    return made.withColumn("output_sha256", F.sha2("output", 256)).withColumn("restored_sha256", F.sha2(again, 256)).drop("output")
+
+
+def vector_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with the near-duplicates of its label that it is linked to."""
+    return near_vectors.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The common words of all documents, some damaged by a letter, with the form that each is led to."""
+    return spelling.spelling_variants(read_table(spark, folder, "documents"), damage=spelling.DAMAGE)

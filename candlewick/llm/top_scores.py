@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.llm.matrices import padded_rows
 from candlewick.sources.lake import staged
 
 QUERY_ROWS, CANDIDATE_ROWS = 512, 8192
@@ -31,7 +32,8 @@ DEPTHS = (0.25, 0.5, 0.75)
 def quantized(vectors: DataFrame, factor: float = 64.0) -> DataFrame:
     """``vec_id, v``: each component times ``factor``, rounded down, as a double.
 
-    Leaves out vectors that are NULL, empty or hold a NULL or non-finite component.
+    Leaves out vectors that are NULL or hold a NULL or non-finite component. An empty one
+    scores 0 with every other.
     """
     def usable(x: Column) -> Column:
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -41,16 +43,7 @@ def quantized(vectors: DataFrame, factor: float = 64.0) -> DataFrame:
 
     whole = F.transform("embedding", lambda x: floor(x.cast("double") * factor))
     fit = F.forall("embedding", lambda x: F.coalesce(usable(x.cast("double")), F.lit(False)))
-    return vectors.filter(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & fit).select(F.col("vec_id").cast("bigint"), whole.alias("v"))
-
-
-def _matrix(table: pa.Table) -> np.ndarray:
-    """The vectors as rows; shorter ones end in zeros."""
-    column = table.column("v").combine_chunks()
-    lengths = np.diff(column.offsets.to_numpy())
-    out = np.zeros((len(lengths), int(lengths.max(initial=1))))
-    out[np.arange(out.shape[1]) < lengths[:, None]] = column.flatten().to_numpy()
-    return out
+    return vectors.filter(F.col("vec_id").isNotNull() & F.coalesce(fit, F.lit(False))).select(F.col("vec_id").cast("bigint"), whole.alias("v"))
 
 
 _integers = np.frompyfunc(int, 1, 1)
@@ -84,7 +77,7 @@ def _beyond(score: int) -> list[int] | None:
 def _block_top(k: int):
     def top(table: pa.Table) -> pa.Table:
         asks = table.column("asks").to_numpy(zero_copy_only=False)
-        ids, vectors = table.column("vec_id").to_numpy(), _matrix(table)
+        ids, vectors = table.column("vec_id").to_numpy(), padded_rows(table.column("v"))
         queries, q, c, x = ids[asks], vectors[asks], ids[~asks], vectors[~asks]
         found: list[list] = [[], [], [], []]
         if len(queries) and len(c):

@@ -128,13 +128,14 @@ def test_top_scores_equal_brute_force(spark):
     odd = [(900, None), (920, [1.0, None]), (940, [float("nan")]), (960, []), (961, [float("inf")])]
     df = spark.createDataFrame(vectors + odd, "vec_id bigint, embedding array<float>")
     got = top_scores.top_scores(top_scores.quantized(df), F.col("vec_id") % 20 == 0, k=20).orderBy("query_id", "rank").collect()
+    vectors.append((960, [0.0] * 8))  # an empty vector scores like zeros
     ids = np.array([i for i, _ in vectors])
     x = np.floor(64 * np.array([v for _, v in vectors], np.float32).astype(float)).astype(int)
     want = []
-    for q in range(0, 330, 20):
+    for q in [*range(0, 330, 20), 330]:
         scores = x @ x[q]
         best = [i for i in np.lexsort((ids, -scores)) if i != q][:20]
-        want += [(q, n + 1, int(i), int(scores[i])) for n, i in enumerate(best)]
+        want += [(int(ids[q]), n + 1, int(ids[i]), int(scores[i])) for n, i in enumerate(best)]
     assert [tuple(r) for r in got] == want
 
 
