@@ -15,7 +15,9 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,8 @@ END_ID = 0
 # How the byte-level vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
+LONG_RUN = 100_000
+LONG_BLANKS = regex.compile(rf"\p{{White_Space}}{{{LONG_RUN},}}")
 
 
 def read_ranks(tokenizer_dir: str | None = None) -> bytes:
@@ -38,11 +42,25 @@ def read_ranks(tokenizer_dir: str | None = None) -> bytes:
         return file.read()
 
 
-@lru_cache(maxsize=1)
-def encoder(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=2)
+def encoder(ranks: bytes, split: str = SPLIT) -> tiktoken.Encoding:
     """The tokenizer of a rank file, built once per Python worker."""
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={SPECIAL: len(merges)})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=split, mergeable_ranks=merges, special_tokens={SPECIAL: len(merges)})
+
+
+def encode(ranks: bytes, text: str) -> np.ndarray:
+    """The text's token ids; special marks count as their token."""
+    whole = encoder(ranks)
+    # The tokenizer's split fails on a million blanks in a row, so long runs are taken out. All
+    # but the last blank are one piece, as that one may belong to the next word.
+    parts, start = [], 0
+    for run in LONG_BLANKS.finditer(text) if len(text) > LONG_RUN else ():
+        end = run.end() if run.end() == len(text) or text.startswith(SPECIAL, run.end()) else run.end() - 1
+        parts += [whole.encode_to_numpy(text[start : run.start()], allowed_special="all"),
+                  encoder(ranks, r"\s+").encode_to_numpy(text[run.start() : end], allowed_special="all")]
+        start = end
+    return np.concatenate([*parts, whole.encode_to_numpy(text[start:], allowed_special="all")])
 
 
 def pieces(docs: DataFrame, ranks: bytes) -> DataFrame:
@@ -53,11 +71,10 @@ def pieces(docs: DataFrame, ranks: bytes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(shared.value).encode_to_numpy
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + END_ID.to_bytes(4, "little")
+                ids = encode(shared.value, text.as_py() or "").astype("<u4").tobytes() + END_ID.to_bytes(4, "little")
                 total = len(ids) // 4
                 for start in range(0, total, SEQUENCE_TOKENS):
                     part = ids[4 * start : 4 * (start + SEQUENCE_TOKENS)]

@@ -20,9 +20,10 @@ def canonical_url(url: Column) -> Column:
     """Scheme and host in lower case, no default port or fragment, parameters in order, ``/`` for no path."""
     parts = r"(?s)\A([^:/?#]+)://([^/?#]*)([^?#]*)(?:[?]([^#]*))?.*\z"
     scheme, host, path, query = (F.regexp_extract(url, parts, i) for i in (1, 2, 3, 4))
-    host = F.regexp_replace(F.lower(host), r":(80|443)$", "")
+    scheme, host = F.lower(scheme), F.lower(host)
+    host = F.when(scheme == "http", F.regexp_replace(host, ":80$", "")).when(scheme == "https", F.regexp_replace(host, ":443$", "")).otherwise(host)
     ordered = F.array_join(F.sort_array(F.split(query, "&")), "&")
-    joined = F.concat(F.lower(scheme), F.lit("://"), host, F.when(path == "", "/").otherwise(path),
+    joined = F.concat(scheme, F.lit("://"), host, F.when(path == "", "/").otherwise(path),
                       F.when(ordered != "", F.concat(F.lit("?"), ordered)).otherwise(""))
     return F.when(scheme != "", joined).otherwise(url)
 
@@ -40,7 +41,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     ``outcome`` is ``resolved``, ``changed`` if both captures have an ETag (or else a
     Last-Modified) and these differ, or ``no_original`` if no full response is earlier;
     only resolved rows have a body. Captures without URL or time find no original.
-    Responses of one instant are taken in order of record_id.
+    Responses of one instant are taken in order of record_id. Other columns are ignored;
+    an empty table gives no rows.
     """
     etag = F.regexp_replace(_header("etag"), r"^W/", "")
     seen = captures.select(

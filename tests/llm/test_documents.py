@@ -170,3 +170,18 @@ def test_empty_tables_and_missing_labels(docs, labelled):
                    site_quality.classify(none, labels), quality_rules.judge(none, quality_rules.rules_from_labels(none, labels))):
         assert result.count() == 0
     assert site_quality.classify(docs, labels).count() == docs.count()
+
+
+def test_long_runs_of_blanks_have_the_tokenizers_ids(monkeypatch):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ranks = packing.read_ranks()
+
+    def same(text: str) -> bool:
+        return packing.encode(ranks, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+    assert same("a b" + " " * 1_000_000 + "c") and same("\n" * 1_000_001)
+    monkeypatch.setattr(packing, "LONG_RUN", 5)
+    monkeypatch.setattr(packing, "LONG_BLANKS", packing.regex.compile(r"\p{White_Space}{5,}"))
+    for blanks in (" " * 9, "\n" * 9, "\n" * 8 + " ", " \n\t 　\r\n", "\n\n\n\n \n"):
+        for end in ("", "b", " ", "<|endoftext|>", "1", "!", "\x1c"):
+            assert same(f"a{blanks}{end}") and same(f"{blanks}{end}x{blanks}"), (blanks, end)

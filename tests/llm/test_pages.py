@@ -8,7 +8,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from candlewick.llm import top_scores, url_filter
+from candlewick.llm import revisits, top_scores, url_filter
 from candlewick.llm.main_text import extract_text, main_text
 from candlewick.llm.revisits import resolve_revisits
 
@@ -174,3 +174,11 @@ def test_revisits_take_the_latest_earlier_response(spark):
         3: (1, "resolved", "old"), 4: (2, "changed", None), 5: (None, "no_original", None),
         6: (None, "no_original", None), 7: (2, "resolved", "new")}
     assert {(h["name"], h["value"]) for h in got[3]["headers"]} == {("Content-Length", "3"), ("etag", 'W/"1"'), ("age", "9")}
+
+
+def test_only_a_schemes_own_port_is_left_out(spark):
+    want = {"http://A.com:80/x": "http://a.com/x", "https://a.com:443": "https://a.com/", "http://a.com:443/x": "http://a.com:443/x", "https://a.com:80/": "https://a.com:80/"}
+    urls = spark.createDataFrame([(u,) for u in want], "url string")
+    assert {r["url"]: r["page"] for r in urls.withColumn("page", revisits.canonical_url(F.col("url"))).collect()} == want
+    none = spark.createDataFrame([], "record_id bigint, url string, captured_at timestamp, status int, headers array<struct<name:string,value:string>>, body string")
+    assert revisits.resolve_revisits(none).count() == 0
