@@ -13,6 +13,8 @@ runs a partial aggregation before the shuffle on ``(window, symbol)``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,6 +76,34 @@ def ohlc(
     )
 
 
+def candle_parts(ticks: DataFrame, *by: str) -> DataFrame:
+    """One-minute candles that can still be merged: with the times of the first and last tick.
+
+    ``by`` names further columns to group on, such as the batch that a tick came in.
+    """
+    minute = F.date_trunc("minute", "event_timestamp")
+    first_last = F.struct("event_time", "price")
+    return ticks.groupBy("symbol", minute.alias("window_start"), *by).agg(
+        F.min(first_last).alias("opened"), F.max("price").alias("high_price"), F.min("price").alias("low_price"),
+        F.max(first_last).alias("closed"), F.count(F.lit(1)).alias("trade_count"))
+
+
+def merge_parts(parts: DataFrame, sums: Sequence[str] = (), largest: Sequence[str] = ()) -> DataFrame:
+    """The parts of each (symbol, window_start) as one; further columns are summed up or keep their largest value."""
+    return parts.groupBy("symbol", "window_start").agg(
+        F.min("opened").alias("opened"), F.max("high_price").alias("high_price"), F.min("low_price").alias("low_price"),
+        F.max("closed").alias("closed"), *[F.sum(c).alias(c) for c in ("trade_count", *sums)],
+        *[F.max(c).alias(c) for c in largest])
+
+
+def candles_of_parts(parts: DataFrame, *keep: str) -> DataFrame:
+    """Merged parts in the form of candles, with the columns named by ``keep``."""
+    return parts.select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"), "symbol",
+        F.col("opened.price").alias("open_price"), "high_price", "low_price", F.col("closed.price").alias("close_price"),
+        "trade_count", *keep)
+
+
 def final_candles(candle_log: DataFrame) -> DataFrame:
     """Collapse an appended revision log to one final candle per (symbol, window_start).
 

@@ -54,6 +54,36 @@ def decode_quotes(responses: DataFrame) -> DataFrame:
     return keep_where(decoded, F.col("outcome") == OK).drop("outcome")
 
 
+def received_quotes(responses: DataFrame) -> DataFrame:
+    """Good responses with the time they arrived: ``response_id, symbol, fetched_at``."""
+    decoded = with_decoded(responses).select("response_id", "symbol", "fetched_at", "outcome")
+    return keep_where(decoded, F.col("outcome") == OK).drop("outcome")
+
+
+def unanswered(quotes: DataFrame, messages: DataFrame, wait_minutes: int = 5, lateness: str = "1 minute") -> DataFrame:
+    """Quotes after which no message of their symbol came: ``response_id, symbol, fetched_at``.
+
+    ``quotes`` has these columns, ``messages`` has ``symbol`` and ``timestamp``. A message
+    answers a quote if it comes from ``fetched_at`` to ``wait_minutes`` (1 at least) later,
+    both included. Works on tables and on streams; a stream lists a quote once both inputs
+    have passed the end of its wait, by ``lateness`` and two minutes more.
+
+    Messages are first reduced to the first and last time of each minute. A minute is no
+    longer than the wait, so these two tell whether any message fell into it, and a busy
+    symbol costs the join one row a minute.
+    """
+    minutes = messages.withWatermark("timestamp", lateness).groupBy(
+        F.window("timestamp", "1 minute").alias("minute"), F.col("symbol").alias("heard")
+    ).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    minutes = minutes.select("heard", "first", "last", F.window_time("minute").alias("minute_end"))
+    # Plain intervals: from these a stream tells how long to keep a row.
+    end, last_end = (F.col("fetched_at") + F.expr(f"INTERVAL {n} MINUTES") for n in (wait_minutes, wait_minutes + 1))
+    within = (F.col("minute_end") >= F.col("fetched_at")) & (F.col("minute_end") <= last_end)
+    answers = (F.col("symbol") == F.col("heard")) & within & (F.col("last") >= F.col("fetched_at")) & (F.col("first") <= end)
+    joined = quotes.withWatermark("fetched_at", lateness).join(minutes, answers, "left")
+    return joined.filter(F.col("heard").isNull()).select("response_id", "symbol", "fetched_at")
+
+
 def quote_rejects(responses: DataFrame) -> DataFrame:
     """Bad responses with the first failing check: ``response_id, error``."""
     decoded = with_decoded(responses).select("response_id", F.col("outcome").alias("error"))

@@ -173,6 +173,16 @@ SELECT symbol,
 FROM qt GROUP BY 1, 2, 3
 """
 
+QUOTE_CANDLES_SQL = _with(QUOTE_OUTCOME_CTE) + """
+, qt AS (SELECT symbol, CAST(price AS DOUBLE) AS price, event_time, make_timestamp(event_time * 1000) AS event_timestamp
+         FROM quotes WHERE outcome = 'ok')
+SELECT time_bucket(INTERVAL '1 minute', event_timestamp, TIMESTAMP '1970-01-01') AS window_start,
+  time_bucket(INTERVAL '1 minute', event_timestamp, TIMESTAMP '1970-01-01') + INTERVAL '1 minute' AS window_end, symbol,
+  arg_min(price, (event_time, price)) AS open_price, max(price) AS high_price, min(price) AS low_price,
+  arg_max(price, (event_time, price)) AS close_price, count(*) AS trade_count
+FROM qt GROUP BY 1, 2, 3
+"""
+
 MINUTE_AVG_PRICE_SQL = _with(TICKS_CTE) + """
 SELECT symbol, date_trunc('minute', event_timestamp) AS minute_bucket, avg(price) AS avg_price
 FROM ticks GROUP BY 1, 2

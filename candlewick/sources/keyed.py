@@ -17,39 +17,19 @@ gives the same table, which makes it safe under ``foreachBatch`` retries.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlewick.session import new_work_dir
+from candlewick.sources import files
 
 # Up to so many touched partitions are named to the scan one by one.
 PRUNED_PARTITIONS = 1000
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) or (
-        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
-    )
-
-
-def _finished(spark: SparkSession, path: str) -> bool:
-    """Whether a job wrote the table at ``path`` to its end."""
-    done = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def _partitioned_writer(df: DataFrame, partition_by: str | None):
     """An overwriting writer that replaces only the partitions present in ``df``.
 
@@ -86,16 +66,48 @@ def upsert(
     finish_replacement(spark, path, partition_by, staging)
     updates.write.mode("overwrite").parquet(f"{staging}/updates")
     staged = spark.read.schema(updates.schema).parquet(f"{staging}/updates")
-    if not _exists(spark, path):
+    if not files.has_table(spark, path):
         _partitioned_writer(staged, partition_by).parquet(path)
-        _remove(spark, f"{staging}/updates")
+        files.remove(spark, f"{staging}/updates")
         return
     current = spark.read.schema(updates.schema).parquet(path)
     if partition_by:
         current = _in_touched_partitions(current, staged.select(partition_by).distinct(), partition_by)
     kept = current.select(*cols).join(staged.select(*key), list(key), "left_anti").select(*cols)
     replace_partitions(kept.unionByName(staged), path, partition_by, staging)
-    _remove(spark, f"{staging}/updates")  # written by this call and no longer read
+    files.remove(spark, f"{staging}/updates")  # written by this call and no longer read
+
+
+def accumulate(
+    parts: DataFrame,
+    path: str,
+    key: Sequence[str],
+    merge: Callable[[DataFrame], DataFrame],
+    marker: str,
+    partition_by: str | None = None,
+    staging: str | None = None,
+) -> None:
+    """Add partial aggregates to the keyed table at ``path``, each of them once.
+
+    ``merge`` turns any number of stored and new rows into one row per key, with the
+    columns of ``parts``. The column ``marker`` numbers the batches that the parts come
+    from, and ``merge`` keeps its largest value. A part is left out if the stored row of
+    its key has seen its batch, so a batch that is run again adds nothing.
+    """
+    spark = parts.sparkSession
+    staging = staging or new_work_dir(spark, "accumulate")
+    finish_replacement(spark, path, partition_by, staging)
+    parts.write.mode("overwrite").parquet(f"{staging}/updates")
+    new = spark.read.schema(parts.schema).parquet(f"{staging}/updates")
+    if files.has_table(spark, path):
+        stored = spark.read.schema(parts.schema).parquet(path).select(*parts.columns)
+        if partition_by:
+            stored = _in_touched_partitions(stored, new.select(partition_by).distinct(), partition_by)
+        seen = stored.select(*key, F.col(marker).alias("_seen"))
+        new = new.join(seen, list(key), "left").filter(F.col("_seen").isNull() | (F.col(marker) > F.col("_seen"))).drop("_seen")
+        new = stored.unionByName(new)
+    replace_partitions(merge(new).select(*parts.columns), path, partition_by, staging)
+    files.remove(spark, f"{staging}/updates")  # written by this call and no longer read
 
 
 def _in_touched_partitions(current: DataFrame, touched: DataFrame, partition_by: str) -> DataFrame:
@@ -124,9 +136,9 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: str | None, sta
 def finish_replacement(spark: SparkSession, path: str, partition_by: str | None, staging: str) -> None:
     """Write the partitions that a run with this ``staging`` prepared; nothing if it left none."""
     prepared = f"{staging}/merged"
-    if _finished(spark, prepared):
+    if files.is_finished(spark, prepared):
         _partitioned_writer(spark.read.parquet(prepared), partition_by).parquet(path)
-        _remove(spark, prepared)  # written by ``replace_partitions`` and no longer read
+        files.remove(spark, prepared)  # written by ``replace_partitions`` and no longer read
 
 
 def read_keyed(spark: SparkSession, path: str, partition_by: str | None = None, schema: StructType | None = None) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from candlewick.session import configure
+from candlewick.sources.files import make_folder
+from candlewick.sources.lake import lake_stream
 from candlewick.sources.tables import MESSAGE_SCHEMA
 
 
@@ -106,3 +110,38 @@ def topic_stream(messages: DataFrame, bootstrap_servers: str, topic: str, checkp
         .option("topic", topic)
         .option("checkpointLocation", checkpoint)
     )
+
+
+@dataclass(frozen=True)
+class KafkaTopic:
+    """A topic on a broker that one job both publishes to and reads.
+
+    Kafka's sink may send a micro-batch again after a crash, so messages can repeat.
+    """
+
+    brokers: str
+    name: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_topic(spark, self.brokers, self.name)
+
+    def publish(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
+        return topic_stream(messages, self.brokers, self.name, checkpoint)
+
+
+@dataclass(frozen=True)
+class FolderTopic:
+    """A folder in the place of a topic: published files are committed, and so read, exactly once.
+
+    A reader takes whole published batches. Ticks thus reach it in the order of publishing,
+    however many files a batch has.
+    """
+
+    path: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        make_folder(spark, self.path)
+        return read_landed(spark, self.path)
+
+    def publish(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
+        return lake_stream(messages.select("key", "value"), self.path, checkpoint)

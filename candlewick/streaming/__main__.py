@@ -2,6 +2,10 @@
 
     python -m candlewick.streaming /lake/ticks --topic ticks --brokers broker:9092
     python -m candlewick.streaming /lake/ticks --landed /data/messages --drain
+    python -m candlewick.streaming /lake/ticks --quotes /data/quotes --topic ticks --brokers broker:9092
+
+With ``--quotes`` the job also fills the topic: it publishes the good quote responses that
+land in that folder, and lists the others with their error.
 
 Candles go to a keyed Parquet table below the output folder, or to a relational table
 with ``--jdbc-url``. Started again with the same folder, the job goes on where it stopped.
@@ -14,8 +18,9 @@ import json
 import sys
 
 from candlewick.session import build_session
-from candlewick.sources.topic import read_landed, read_topic
-from candlewick.streaming.pipeline import JdbcCandles, PipelinePaths, run_pipeline
+from candlewick.sources.tables import QUOTE_SCHEMA
+from candlewick.sources.topic import FolderTopic, KafkaTopic, read_landed
+from candlewick.streaming.pipeline import JdbcCandles, PipelinePaths, run_feed, run_pipeline
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -24,6 +29,8 @@ def _parser() -> argparse.ArgumentParser:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--topic", help="Kafka topic to subscribe to (with --brokers)")
     source.add_argument("--landed", help="folder where Parquet files of messages land")
+    parser.add_argument("--quotes", help="folder where quote responses land; publish them to the topic first")
+    parser.add_argument("--publish-trigger", default="10 seconds", help="time between micro-batches of published quotes")
     parser.add_argument("--brokers", help="Kafka bootstrap servers")
     parser.add_argument("--lake-trigger", default="10 seconds", help="time between micro-batches of the lakes")
     parser.add_argument("--candle-trigger", default="1 minute", help="time between micro-batches of the candles")
@@ -51,12 +58,14 @@ def main(argv: list[str] | None = None) -> int:
         candles = JdbcCandles(args.jdbc_url, args.jdbc_table, args.jdbc_staging, properties)
     spark = build_session("candlewick-streaming", master=args.master)
 
-    def source():
-        return read_topic(spark, args.brokers, args.topic) if args.topic else read_landed(spark, args.landed)
-
-    lake, candle = ({"availableNow": True} if args.drain else {"processingTime": every}
-                    for every in (args.lake_trigger, args.candle_trigger))
-    run_pipeline(spark, source, PipelinePaths.under(args.output.rstrip("/")), lake, candle, args.watermark, candles)
+    topic = KafkaTopic(args.brokers, args.topic) if args.topic else FolderTopic(args.landed.rstrip("/"))
+    paths = PipelinePaths.under(args.output.rstrip("/"))
+    publish, lake, candle = ({"availableNow": True} if args.drain else {"processingTime": every}
+                             for every in (args.publish_trigger, args.lake_trigger, args.candle_trigger))
+    if args.quotes:
+        run_feed(spark, lambda: read_landed(spark, args.quotes, QUOTE_SCHEMA), topic, paths, publish, lake, candle, args.watermark, candles)
+    else:
+        run_pipeline(spark, lambda: topic.read(spark), paths, lake, candle, args.watermark, candles)
     return 0
 
 

@@ -18,23 +18,25 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from candlewick.operators import analysis, audits, candles, cleaning, quotes
 from candlewick.sources import jdbc, keyed
 from candlewick.sources.lake import lake_stream, raw_values
+from candlewick.sources.topic import FolderTopic, KafkaTopic
 
 CANDLE_KEY = ["symbol", "window_start"]
 
 
-def _trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
+def triggered(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
+    """The writer with its trigger; without one, a micro-batch starts when the last has ended."""
     return writer.trigger(**trigger) if trigger else writer
 
 
 def raw_archive(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append every message value as text to the raw lake."""
-    return _trigger(lake_stream(raw_values(messages), path, checkpoint), trigger).start()
+    return triggered(lake_stream(raw_values(messages), path, checkpoint), trigger).start()
 
 
 def clean_lake(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append clean ticks, late ones included (no watermark), to the clean lake."""
     ticks = cleaning.clean_ticks(messages)
-    return _trigger(lake_stream(ticks, path, checkpoint), trigger).start()
+    return triggered(lake_stream(ticks, path, checkpoint), trigger).start()
 
 
 def dedup_clean_lake(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -45,7 +47,7 @@ def dedup_clean_lake(messages: DataFrame, path: str, checkpoint: str, trigger: d
     """
     unique = messages.dropDuplicates(audits.MESSAGE_KEY)
     ticks = cleaning.clean_ticks(unique, keep=["topic", "partition", "offset"])
-    return _trigger(lake_stream(ticks, path, checkpoint), trigger).start()
+    return triggered(lake_stream(ticks, path, checkpoint), trigger).start()
 
 
 def candle_stream(messages: DataFrame, size: str = "1 minute", watermark: str = "2 minutes") -> DataFrame:
@@ -75,7 +77,7 @@ def upsert_each_batch(
         keyed.upsert(rows, table, key, partition_by, staging=f"{staging_root}/batch={batch_id}")
 
     writer = updates.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return _trigger(writer.foreachBatch(write), trigger).start()
+    return triggered(writer.foreachBatch(write), trigger).start()
 
 
 def candle_upsert(
@@ -121,7 +123,7 @@ def candle_jdbc(
             jdbc.append(batch, url, table, properties)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return _trigger(writer.foreachBatch(write), trigger).start()
+    return triggered(writer.foreachBatch(write), trigger).start()
 
 
 def candle_revisions(
@@ -147,7 +149,7 @@ def candle_revisions(
         out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return _trigger(writer.foreachBatch(write), trigger).start()
+    return triggered(writer.foreachBatch(write), trigger).start()
 
 
 def minute_avg_upsert(
@@ -182,7 +184,7 @@ def board_snapshot(board: DataFrame, table: str, checkpoint: str, trigger: dict
         batch.write.mode("overwrite").parquet(table)
 
     writer = board.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    return _trigger(writer.foreachBatch(write), trigger).start()
+    return triggered(writer.foreachBatch(write), trigger).start()
 
 
 def latest_price_board(messages: DataFrame) -> DataFrame:
@@ -222,9 +224,38 @@ def quote_publish(
         rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
 
     writer = responses.writeStream.option("checkpointLocation", checkpoint)
-    return _trigger(writer.foreachBatch(write), trigger).start()
+    return triggered(writer.foreachBatch(write), trigger).start()
 
 
 def quote_reject_stream(responses: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append bad quote responses with their error code to a reject table."""
-    return _trigger(lake_stream(quotes.quote_rejects(responses), path, checkpoint), trigger).start()
+    return triggered(lake_stream(quotes.quote_rejects(responses), path, checkpoint), trigger).start()
+
+
+def publish_quotes(
+    responses: DataFrame,
+    topic: FolderTopic | KafkaTopic,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Publish good quote responses to a topic as messages keyed by their symbol."""
+    messages = quotes.encode_messages(quotes.decode_quotes(responses), as_bytes=True)
+    return triggered(topic.publish(messages, checkpoint), trigger).start()
+
+
+def lost_quote_alerts(
+    responses: DataFrame,
+    messages: DataFrame,
+    path: str,
+    checkpoint: str,
+    wait_minutes: int = 5,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Append good quotes to an alert table if the topic stays silent for their symbol.
+
+    See :func:`candlewick.operators.quotes.unanswered`. Both inputs must arrive about in
+    order of their time.
+    """
+    ticks = cleaning.clean_ticks(messages, keep=["timestamp"]).select("symbol", "timestamp")
+    alerts = quotes.unanswered(quotes.received_quotes(responses), ticks, wait_minutes)
+    return triggered(lake_stream(alerts, path, checkpoint), trigger).start()

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from candlewick.sources.topic import FolderTopic, KafkaTopic
 from candlewick.streaming import jobs
 
 LAKE_TRIGGER = {"processingTime": "10 seconds"}
@@ -23,16 +24,17 @@ CANDLE_TRIGGER = {"processingTime": "1 minute"}
 
 @dataclass(frozen=True)
 class PipelinePaths:
-    """Where the pipeline writes: three outputs and a checkpoint root."""
+    """Where the pipeline writes: its outputs and a checkpoint root."""
 
     raw: str
     clean: str
     candles: str
     checkpoints: str
+    rejects: str = ""
 
     @classmethod
     def under(cls, root: str) -> "PipelinePaths":
-        return cls(f"{root}/raw", f"{root}/clean", f"{root}/candles", f"{root}/_checkpoints")
+        return cls(f"{root}/raw", f"{root}/clean", f"{root}/candles", f"{root}/_checkpoints", f"{root}/rejects")
 
 
 @dataclass(frozen=True)
@@ -117,3 +119,36 @@ def run_pipeline(
     queries = start_pipeline(source, paths, lake_trigger, candle_trigger, watermark, jdbc_candles)
     await_all(spark, queries)
     return queries
+
+
+def run_feed(
+    spark: SparkSession,
+    responses: Callable[[], DataFrame],
+    topic: FolderTopic | KafkaTopic,
+    paths: PipelinePaths,
+    publish_trigger: dict | None = None,
+    lake_trigger: dict | None = None,
+    candle_trigger: dict | None = None,
+    watermark: str = "2 minutes",
+    jdbc_candles: JdbcCandles | None = None,
+) -> None:
+    """The whole feed: publish polled quotes to ``topic``, and run the pipeline on what it delivers.
+
+    ``responses`` builds a streaming read of the quote responses, which should arrive
+    about in order of ``fetched_at``. Rejected ones go to ``paths.rejects`` with their error
+    code. All queries have their own checkpoint, so the job can be stopped anywhere and
+    started again. If one fails, all stop. With an ``availableNow`` trigger for publishing,
+    everything there is gets published before the pipeline starts.
+    """
+    publish_trigger = publish_trigger or LAKE_TRIGGER
+    started: list[StreamingQuery] = []
+    try:
+        started.append(jobs.publish_quotes(responses(), topic, f"{paths.checkpoints}/publish", publish_trigger))
+        started.append(jobs.quote_reject_stream(responses(), paths.rejects, f"{paths.checkpoints}/rejects", publish_trigger))
+        if "availableNow" in publish_trigger:
+            await_all(spark, started)
+        started += start_pipeline(
+            lambda: topic.read(spark), paths, lake_trigger, candle_trigger, watermark, jdbc_candles)
+        await_all(spark, started)
+    finally:
+        stop_all(started)
