@@ -139,8 +139,9 @@ def rollup(candles: DataFrame, size: str = "1 hour") -> DataFrame:
 
     Open is the open of the earliest candle, close the close of the latest; high
     and low are the largest high and smallest low; counts add up; ``minutes``
-    counts the candles used.
+    counts the candles used, or the minutes of candles that were rolled up before.
     """
+    minutes = F.sum("minutes") if "minutes" in candles.columns else F.count(F.lit(1))
     window = F.window("window_start", size)
     first_last_open = F.struct(F.col("window_start").alias("t"), F.col("open_price").alias("p"))
     first_last_close = F.struct(F.col("window_start").alias("t"), F.col("close_price").alias("p"))
@@ -152,7 +153,7 @@ def rollup(candles: DataFrame, size: str = "1 hour") -> DataFrame:
             F.min("low_price").alias("low_price"),
             F.max(first_last_close)["p"].alias("close_price"),
             F.sum("trade_count").alias("trade_count"),
-            F.count(F.lit(1)).alias("minutes"),
+            minutes.alias("minutes"),
         )
         .select(
             "symbol",

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Sets how many prices a stored summary keeps: ranks are then within about 0.2%.
+SUMMARY_SIZE = 2000
+
 # Accuracy parameter of percentile_approx: rank error at most 1/accuracy of the group.
 PERCENTILE_ACCURACY = 10_000
 # Relative standard deviation of the HyperLogLog++ distinct count.
@@ -72,3 +75,25 @@ def heavy_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.filter(F.col("est_messages") >= total * F.lit(share)).select(
         "key_text", "est_messages"
     )
+
+
+def hourly_price_summaries(ticks: DataFrame) -> DataFrame:
+    """``symbol, hour, ticks, summary``: the prices of each hour as a mergeable sketch; NaN is left out.
+
+    A summary holds an hour of a few thousand ticks whole. For longer ones it keeps a
+    selection of bounded size.
+    """
+    hour = F.date_trunc("hour", "event_timestamp").alias("hour")
+    return ticks.filter(~F.isnan("price")).groupBy("symbol", hour).agg(
+        F.count(F.lit(1)).alias("ticks"), F.kll_sketch_agg_double("price", F.lit(SUMMARY_SIZE)).alias("summary"))
+
+
+def summary_percentiles(summaries: DataFrame) -> DataFrame:
+    """``symbol, ticks, p05, p50, p95`` over all hours in ``summaries``.
+
+    Each percentile is one of the prices. Its rank is off by well under 1% of the ticks,
+    however many summaries are merged.
+    """
+    merged = summaries.groupBy("symbol").agg(F.sum("ticks").alias("ticks"), F.kll_merge_agg_double("summary", F.lit(SUMMARY_SIZE)).alias("all"))
+    at = [F.kll_sketch_get_quantile_double("all", F.lit(p / 100)).alias(f"p{p:02}") for p in (5, 50, 95)]
+    return merged.select("symbol", "ticks", *at)

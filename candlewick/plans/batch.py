@@ -13,7 +13,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.operators import analysis, audits, candles, cleaning, quotes, sketches, serving
+from candlewick.operators import analysis, audits, candles, charts, cleaning, quotes, sketches, serving
 from candlewick.plans import params
 from candlewick.sources.lake import staged
 from candlewick.sources.tables import (
@@ -120,6 +120,11 @@ def price_series(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.price_series(ticks, symbol, t_from, t_to)
 
 
+def price_chart_points(spark: SparkSession, folder: str) -> DataFrame:
+    """At most 100 points per symbol that keep the shape of its whole price series."""
+    return charts.chart_points(read_table(spark, folder, PRICE_TICKS), 100)
+
+
 def symbol_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Daily ticks, active minutes and price range per symbol."""
     return analysis.daily_stats(read_table(spark, folder, PRICE_TICKS))

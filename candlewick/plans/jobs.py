@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.operators import candles, cleaning, quotes, serving
+from candlewick.operators import candles, cleaning, quotes, serving, sketches
 from candlewick.plans import params
 from candlewick.sources import keyed, lake
 from candlewick.sources.tables import CANDLE_LOG, CANDLE_SCHEMA, MESSAGES, PRICE_TICKS, QUOTES, RAW_ARCHIVE, read_table
@@ -194,3 +194,37 @@ def clustered_range_scan(spark: SparkSession, folder: str) -> DataFrame:
     return lake.read_clustered_range(spark, path, symbol, t_from, t_to).select(
         "event_time", "event_timestamp", "symbol", "price"
     )
+
+
+def add_price_summaries(ticks: DataFrame, store: str, load: int, staging: str) -> None:
+    """Add ticks to the stored hourly price summaries, without reading earlier ticks.
+
+    Loads are numbered upwards. Only the days that ``ticks`` reaches into are rewritten; a
+    load that is run again with the same number and ticks changes nothing.
+    """
+    parts = sketches.hourly_price_summaries(ticks).withColumn("load", F.lit(load).cast("bigint")).withColumn(
+        "part_day", F.date_format("hour", "yyyyMMdd").cast("bigint"))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        summary = F.kll_merge_agg_double("summary", F.lit(sketches.SUMMARY_SIZE))
+        return rows.groupBy("symbol", "hour").agg(
+            F.sum("ticks").alias("ticks"), summary.alias("summary"), F.max("load").alias("load"), F.max("part_day").alias("part_day"))
+
+    keyed.accumulate(parts, store, ["symbol", "hour"], merge, "load", "part_day", staging)
+
+
+def price_percentiles(spark: SparkSession, store: str, t_from: datetime | None = None, t_to: datetime | None = None) -> DataFrame:
+    """Price percentiles per symbol for whole UTC hours from ``t_from`` up to ``t_to``, from the summaries alone."""
+    summaries = spark.read.parquet(store)
+    if t_from:
+        summaries = summaries.filter((F.col("hour") >= F.lit(t_from)) & (F.col("part_day") >= int(f"{t_from:%Y%m%d}")))
+    if t_to:
+        summaries = summaries.filter((F.col("hour") < F.lit(t_to)) & (F.col("part_day") <= int(f"{t_to:%Y%m%d}")))
+    return sketches.summary_percentiles(summaries)
+
+
+def price_percentile_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Store hourly summaries of the serving ticks and answer percentiles over all hours from them."""
+    root = new_work_dir(spark, "price-summaries")
+    add_price_summaries(read_table(spark, folder, PRICE_TICKS), f"{root}/summaries", 1, f"{root}/_staging")
+    return price_percentiles(spark, f"{root}/summaries")

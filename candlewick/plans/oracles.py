@@ -368,6 +368,15 @@ SELECT symbol, date_trunc('hour', window_start) AS window_start, date_trunc('hou
 FROM mf GROUP BY symbol, date_trunc('hour', window_start)
 """
 
+CANDLE_ROLLUPS_SQL = _with(FINAL_CANDLES_CTE) + _MINUTE_FINAL + """
+, levels AS (SELECT *, unnest(['hour', 'day']) AS level FROM mf)
+SELECT level, symbol, date_trunc(level, window_start) AS window_start,
+  date_trunc(level, window_start) + CASE level WHEN 'day' THEN INTERVAL 1 DAY ELSE INTERVAL 1 HOUR END AS window_end,
+  arg_min(open_price, window_start) AS open_price, max(high_price) AS high_price, min(low_price) AS low_price,
+  arg_max(close_price, window_start) AS close_price, sum(trade_count)::BIGINT AS trade_count, count(*) AS minutes
+FROM levels GROUP BY level, symbol, date_trunc(level, levels.window_start)
+"""
+
 CANDLE_ROLLUP_5M_SQL = _with(FINAL_CANDLES_CTE) + _MINUTE_FINAL + """
 SELECT symbol, time_bucket(INTERVAL 5 MINUTE, window_start, TIMESTAMP '1970-01-01') AS window_start,
   time_bucket(INTERVAL 5 MINUTE, window_start, TIMESTAMP '1970-01-01') + INTERVAL 5 MINUTE AS window_end,

@@ -72,7 +72,7 @@ def upsert(
         return
     current = spark.read.schema(updates.schema).parquet(path)
     if partition_by:
-        current = _in_touched_partitions(current, staged.select(partition_by).distinct(), partition_by)
+        current = in_touched_partitions(current, staged.select(partition_by).distinct(), partition_by)
     kept = current.select(*cols).join(staged.select(*key), list(key), "left_anti").select(*cols)
     replace_partitions(kept.unionByName(staged), path, partition_by, staging)
     files.remove(spark, f"{staging}/updates")  # written by this call and no longer read
@@ -102,7 +102,7 @@ def accumulate(
     if files.has_table(spark, path):
         stored = spark.read.schema(parts.schema).parquet(path).select(*parts.columns)
         if partition_by:
-            stored = _in_touched_partitions(stored, new.select(partition_by).distinct(), partition_by)
+            stored = in_touched_partitions(stored, new.select(partition_by).distinct(), partition_by)
         seen = stored.select(*key, F.col(marker).alias("_seen"))
         new = new.join(seen, list(key), "left").filter(F.col("_seen").isNull() | (F.col(marker) > F.col("_seen"))).drop("_seen")
         new = stored.unionByName(new)
@@ -110,7 +110,7 @@ def accumulate(
     files.remove(spark, f"{staging}/updates")  # written by this call and no longer read
 
 
-def _in_touched_partitions(current: DataFrame, touched: DataFrame, partition_by: str) -> DataFrame:
+def in_touched_partitions(current: DataFrame, touched: DataFrame, partition_by: str) -> DataFrame:
     """The stored rows of the partitions listed in ``touched``.
 
     A micro-batch touches a few hours, which go to the scan as literal partition
