@@ -17,8 +17,8 @@ carry such names too.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Hashable, Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from html.parser import HTMLParser
 from math import log1p
 from typing import NamedTuple
@@ -57,18 +57,46 @@ SMALL_SHARE = 0.3
 TEASER_SHARE = 0.6
 
 
+class _Path:
+    """The blocks from the root to one kind of block; the same object for equal paths."""
+
+    def __init__(self, tag: str = "", in_article: bool = False) -> None:
+        self.tag, self.in_article = tag, in_article
+        self.below: dict[str, _Path] = {}
+
+    def to(self, tag: str) -> _Path:
+        if tag not in self.below:
+            self.below[tag] = _Path(tag, self.in_article or tag in ARTICLE)
+        return self.below[tag]
+
+
+class _List(NamedTuple):
+    """A list or table, the block that it stands in, and the list around that."""
+
+    number: int
+    inside: int
+    around: _List | None
+
+
 class _Element(NamedTuple):
     tag: str
-    number: int
     skipped: bool
+    linked: bool  # in a link
     names: frozenset[str]  # furniture names of this element and those around it
+    # Of the innermost block:
+    path: _Path
+    number: int
+    parent: int  # the block around it
+    article: int  # the innermost article element, 0 for none
+    lists: _List | None
+    block_names: frozenset[str]
     aside: bool  # a heading or paragraph with such a name
 
 
 class _Block(NamedTuple):
-    path: str
+    path: _Path
     container: int
-    lists: tuple[tuple[int, int], ...]  # the lists and tables around it, each after the element that it stands in
+    lists: _List | None
     text: str
     linked: int  # characters in links
     names: frozenset[str]
@@ -86,7 +114,8 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[_Element] = []
+        self.open = [_Element("", False, False, frozenset(), _Path(), 0, 0, 0, None, frozenset(), False)]
+        self.opened: Counter[str] = Counter()
         self.elements = 0
         self.blocks: list[_Block] = []
         self.titled: set[str] = set()  # furniture names around a top heading
@@ -96,12 +125,8 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            around = [e for e in self.open if e.tag in BLOCKS]
-            articles = [e.number for e in around if e.tag in ARTICLE]
-            container = articles[-1] if articles else around[-2].number if len(around) > 1 else 0
-            lists = tuple((around[i - 1].number if i else 0, e.number) for i, e in enumerate(around) if e.tag in LISTS)
-            names, aside = (around[-1].names, around[-1].aside) if around else (frozenset(), False)
-            self.blocks.append(_Block("/".join(e.tag for e in around), container, lists, text, min(self.linked, len(text)), names, aside))
+            at = self.open[-1]
+            self.blocks.append(_Block(at.path, at.article or at.parent, at.lists, text, min(self.linked, len(text)), at.block_names, at.aside))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -112,9 +137,10 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
+        within = self.open[-1]
         hidden = any(key == "hidden" for key, _ in attrs)
-        skipped = tag in SKIPPED or hidden or tag == "header" and not any(e.tag in ARTICLE for e in self.open)
-        names, aside = self.open[-1].names if self.open else frozenset(), False
+        skipped = within.skipped or tag in SKIPPED or hidden or tag == "header" and not within.path.in_article
+        names, aside = within.names, False
         if tag == "main":
             names = frozenset()  # what is around the main element wraps the page, whatever its name
         elif attrs and tag in BLOCKS and tag not in ("html", "body", "article") and (own := _furniture_names(attrs)):
@@ -124,8 +150,21 @@ class _Blocks(HTMLParser):
                 names |= own
         if tag == "h1":
             self.titled |= names
+        self.opened[tag] += 1
+        linked = within.linked or tag == "a"
+        if tag not in BLOCKS:
+            self.open.append(within._replace(tag=tag, skipped=skipped, linked=linked, names=names))
+            return
         self.elements += 1
-        self.open.append(_Element(tag, self.elements, skipped or bool(self.open) and self.open[-1].skipped, names, aside))
+        self.open.append(_Element(
+            tag, skipped, linked, names, within.path.to(tag), self.elements, within.number,
+            self.elements if tag in ARTICLE else within.article,
+            _List(self.elements, within.number, within.lists) if tag in LISTS else within.lists, names, aside))
+
+    def _close(self, first: int) -> None:
+        """Close the open elements from ``first`` on."""
+        self.opened.subtract(e.tag for e in self.open[first:])
+        del self.open[first:]
 
     def _close_implied(self, tag: str) -> None:
         """A block ends an open paragraph; a list item, row or cell ends the one before it."""
@@ -135,9 +174,11 @@ class _Blocks(HTMLParser):
             ends, within = tag, ("ul", "ol", "dl", "table", "select")
         else:
             ends, within = "p", ("article", "td", "th", "li", "div", "section", "blockquote")
-        for i in range(len(self.open) - 1, -1, -1):
+        if not self.opened[ends]:
+            return
+        for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == ends:
-                del self.open[i:]
+                self._close(i)
                 return
             if self.open[i].tag in within:
                 return
@@ -145,27 +186,25 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i].tag == tag:
-                del self.open[i:]
-                return
+        if self.opened[tag]:
+            self._close(next(i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag == tag))
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1].skipped):
+        if not self.open[-1].skipped:
             self.parts.append(data)
-            if any(e.tag == "a" for e in self.open[-4:]):
+            if self.open[-1].linked:
                 self.linked += len(data)
 
 
-def _path_scores(blocks: list[_Block]) -> dict[str, float]:
+def _path_scores(blocks: list[_Block]) -> dict[_Path, float]:
     """Each path's best score among its blocks, smoothed over neighbours."""
-    totals: dict[str, list[float]] = defaultdict(lambda: [0, 0, 0, 0])
+    totals: dict[_Path, list[float]] = defaultdict(lambda: [0, 0, 0, 0])
     for b in blocks:
         for i, n in enumerate((1, len(b.text), len(PUNCTUATION.findall(b.text)), b.linked)):
             totals[b.path][i] += n
     scores = {path: log1p(size / n) * (1 + log1p(marks / n)) * (1 - linked / size) for path, (n, size, marks, linked) in totals.items()}
     own = [scores[b.path] for b in blocks]
-    best: dict[str, float] = defaultdict(float)
+    best: dict[_Path, float] = defaultdict(float)
     for i, (b, s) in enumerate(zip(blocks, own)):
         best[b.path] = max(best[b.path], (2 * s + own[max(i - 1, 0)] + own[min(i + 1, len(own) - 1)]) / 4)
     return best
@@ -184,29 +223,59 @@ def _without_furniture(blocks: list[_Block], titled: set[str]) -> list[_Block]:
     blocks = [b for b in blocks if all(under[name] >= small for name in b.names)]
     for name in sorted(under.keys() - titled, key=lambda name: (under[name], name)):
         inside, outside = [b for b in blocks if name in b.names], [b for b in blocks if name not in b.names]
-        if inside and outside and (any(b.path.endswith("/h1") and ARTICLE & set(b.path.split("/")) for b in outside)
+        if inside and outside and (any(b.path.tag == "h1" and b.path.in_article for b in outside)
                                    or max(_path_scores(outside).values()) >= max(_path_scores(inside).values())):
             blocks = outside
     return blocks
 
 
-def _articles_hold_the_text(blocks: list[_Block], best: dict[str, float], marked: set[str]) -> bool:
+def _articles_hold_the_text(blocks: list[_Block], best: dict[_Path, float], marked: set[_Path]) -> bool:
     """Whether the main text is in article elements, not beside teasers or comments that are marked as articles.
 
     It is beside them if the best path and most of the unlinked text are, and no article has a top heading.
     """
-    if not marked or any(path.endswith("/h1") for path in marked):
+    if not marked or any(path.tag == "h1" for path in marked):
         return bool(marked)
     inside = sum(len(b.text) - b.linked for b in blocks if b.path in marked)
     return 2 * inside >= sum(len(b.text) - b.linked for b in blocks) or max(best, key=best.get) in marked
 
 
-def _mostly_links(keyed: Iterable[tuple[Hashable, _Block]]) -> set:
-    """The keys whose blocks have more than half of their text in links."""
-    unlinked: dict[Hashable, int] = defaultdict(int)
-    for key, b in keyed:
-        unlinked[key] += len(b.text) - 2 * b.linked
-    return {key for key, n in unlinked.items() if n < 0}
+def _paths_of_links(blocks: list[_Block]) -> set[_Path]:
+    """The paths whose blocks have more than half of their text in links."""
+    unlinked: dict[_Path, int] = defaultdict(int)
+    for b in blocks:
+        unlinked[b.path] += len(b.text) - 2 * b.linked
+    return {path for path, n in unlinked.items() if n < 0}
+
+
+def _lists_beside(blocks: list[_Block], ends: dict[int, list[int]]) -> set[int]:
+    """The lists and tables that stand in a content container, with all that is in them.
+
+    ``ends`` has the first and last block of each content container. A list made of links
+    only has to stand between two of them.
+    """
+    lists: dict[int, _List] = {}
+    unlinked: dict[int, int] = defaultdict(int)
+    first: dict[int, int] = {}
+    for i, b in enumerate(blocks):
+        if b.lists:
+            unlinked[b.lists.number] += len(b.text) - 2 * b.linked
+            first.setdefault(b.lists.number, i)
+        around = b.lists
+        while around and around.number not in lists:
+            lists[around.number] = around
+            around = around.around
+    for number in sorted(lists, reverse=True):  # inner lists first
+        if around := lists[number].around:
+            unlinked[around.number] += unlinked[number]
+            first[around.number] = min(first[number], first.get(around.number, len(blocks)))
+    found: set[int] = set()
+    for number in sorted(lists):
+        _, inside, around = lists[number]
+        beside = inside in ends and (unlinked[number] >= 0 or ends[inside][0] < first[number] < ends[inside][1])
+        if beside or around and around.number in found:
+            found.add(number)
+    return found
 
 
 def _with_lists(blocks: list[_Block], content: set[int]) -> list[_Block]:
@@ -215,12 +284,8 @@ def _with_lists(blocks: list[_Block], content: set[int]) -> list[_Block]:
     for i, b in enumerate(blocks):
         if b.container in content:
             ends.setdefault(b.container, [i, i])[1] = i
-    links = _mostly_links((n, b) for b in blocks for _, n in b.lists)
-
-    def beside(i: int, b: _Block) -> bool:
-        return any(around in ends and (n not in links or ends[around][0] < i < ends[around][1]) for around, n in b.lists)
-
-    return [b for i, b in enumerate(blocks) if b.container in content or beside(i, b)]
+    beside = _lists_beside(blocks, ends)
+    return [b for b in blocks if b.container in content or b.lists and b.lists.number in beside]
 
 
 def main_text(html: str | None) -> str:
@@ -235,7 +300,7 @@ def main_text(html: str | None) -> str:
     if not blocks:
         return ""
     best = _path_scores(blocks)
-    marked = {path for path in best if ARTICLE & set(path.split("/"))}
+    marked = {path for path in best if path.in_article}
     top, top_marked = max(best.values()), max((best[path] for path in marked), default=0)
     if _articles_hold_the_text(blocks, best, marked):
         # Text around the articles is content only if it is as strong as the best in them.
@@ -243,7 +308,7 @@ def main_text(html: str | None) -> str:
     else:
         least = {path: (TEASER_SHARE if path in marked else LEAST_SHARE) * top for path in best}
     # A heading or paragraph named like furniture is content only for the sake of others in its container.
-    links = _mostly_links((b.path, b) for b in blocks)
+    links = _paths_of_links(blocks)
     strong = [b for b in blocks if best[b.path] >= least[b.path] and b.path not in links] or blocks
     content = {b.container for b in strong if not b.aside} or {b.container for b in strong}
     return "\n".join(b.text for b in _with_lists(blocks, content))
@@ -260,7 +325,8 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages`` (``page_id, url, html``).
 
-    Repeated rows give repeated results; other columns are ignored.
+    Repeated rows give repeated results; other columns are ignored. The text is empty for
+    a NULL or empty page. An empty table gives no rows.
     """
     return pages.select(F.col("page_id").cast("bigint"), "url", "html").mapInArrow(
         _texts, "page_id bigint, url string, text string, n_chars bigint")

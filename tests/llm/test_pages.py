@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -182,3 +183,17 @@ def test_only_a_schemes_own_port_is_left_out(spark):
     assert {r["url"]: r["page"] for r in urls.withColumn("page", revisits.canonical_url(F.col("url"))).collect()} == want
     none = spark.createDataFrame([], "record_id bigint, url string, captured_at timestamp, status int, headers array<struct<name:string,value:string>>, body string")
     assert revisits.resolve_revisits(none).count() == 0
+
+
+def test_deeply_nested_pages_take_seconds():
+    # Made-up pages that close nothing.
+    start = time.monotonic()
+    assert main_text("<div>word, more. " * 100_000).count("\n") == 99_999
+    assert main_text("<ul><li>item " * 50_000).count("item") == 50_000
+    assert main_text("<p>A text, with more words. </b>" * 50_000).count("\n") == 49_999
+    assert time.monotonic() - start < 60
+
+
+def test_links_count_however_deep_their_text_lies():
+    menu = "<div><a href=/x><b><i><u><s><span>All of our pages, and more pages</span></s></u></i></b></a></div>" * 9
+    assert main_text(f"{menu}<section><p>The text itself, with some words. And more, of course.</p></section>").count("pages") == 0
