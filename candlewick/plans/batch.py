@@ -13,7 +13,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.operators import analysis, audits, candles, charts, cleaning, quotes, sketches, serving
+from candlewick.operators import analysis, audits, candles, charts, cleaning, quotes, serving, similar, sketches
 from candlewick.plans import params
 from candlewick.sources.lake import staged
 from candlewick.sources.tables import (
@@ -333,6 +333,11 @@ def candle_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     return candles.fill_gaps(final.filter(candles.is_minute_candle(final)))
 
 
+def similar_price_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten past hours, of different symbols, that look most like each symbol's latest hour."""
+    return similar.similar_windows(candle_gap_fill(spark, folder))
+
+
 def lead_symbol_beta(spark: SparkSession, folder: str) -> DataFrame:
     """How each symbol's hourly returns follow those of the most traded symbol."""
     final = _final(spark, folder)
