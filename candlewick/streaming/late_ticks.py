@@ -1,7 +1,7 @@
 """Candles that lose no tick: late ones get a table of their own, and correct the candles from there.
 
-Each micro-batch is split at the watermark, which trails the newest tick of all earlier
-batches. A tick whose minute the watermark has passed is late and goes to the late
+Each micro-batch is split at the watermark that Spark's own windows would use: it trails
+the newest tick of all batches up to the one before the last. A tick whose minute the watermark has passed is late and goes to the late
 table. The others are added to the stored candles. A correction, run as often as wanted,
 adds late ticks to the candles they missed. A minute that has late ticks gets no others
 any more, so stream and correction never meet in one.
@@ -47,27 +47,27 @@ def candles_and_late_ticks(
     """Maintain minute candles at ``table`` and write ticks that come too late to ``late_table``.
 
     A tick is on time if it is at most ``delay_minutes`` older than the newest one before
-    its micro-batch, and as long as its minute isn't over by then.
+    it, or if its minute wasn't over by then.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{staging}/ticks")
         ticks = spark.read.schema(batch.schema).parquet(f"{staging}/ticks")
-        newest = ticks.select(F.max("event_timestamp").alias("newest"))
-        passed = F.lit(None).cast("timestamp")
-        if batch_id:
-            # The newest tick of all earlier batches: one row, kept by the batch before. Two
-            # files take turns, so a batch that is run again still finds it.
-            before = spark.read.schema("newest timestamp").parquet(f"{staging}/newest-{(batch_id - 1) % 2}")
-            passed = F.lit(before.first()["newest"]) - F.make_interval(mins=F.lit(delay_minutes))
-            newest = newest.unionByName(before).select(F.max("newest").alias("newest"))
+        # The newest tick of all batches so far, in one row for each of the last three
+        # batches. A batch that is run again still finds those of the two before it.
+        newest, passed = ticks.select(F.max("event_timestamp").alias("newest")), F.lit(None).cast("timestamp")
+        before = [spark.read.schema("newest timestamp").parquet(f"{staging}/newest-{i % 3}") for i in range(max(0, batch_id - 2), batch_id)]
+        if before:
+            newest = newest.unionByName(before[-1]).select(F.max("newest").alias("newest"))
+        if len(before) == 2:
+            passed = F.lit(before[0].first()["newest"]) - F.make_interval(mins=F.lit(delay_minutes))
         over = F.date_trunc("minute", "event_timestamp") + F.expr("INTERVAL 1 MINUTE")
         late = F.coalesce(over <= passed, F.lit(False))
         ticks.filter(late).write.mode("overwrite").parquet(f"{late_table}/late_batch={batch_id}")
         parts = candles.candle_parts(ticks.filter(~late)).withColumn("batch", F.lit(batch_id).cast("bigint"))
         _add(parts, table, "batch", F.lit(0), f"{staging}/stream")
-        newest.write.mode("overwrite").parquet(f"{staging}/newest-{batch_id % 2}")
+        newest.write.mode("overwrite").parquet(f"{staging}/newest-{batch_id % 3}")
 
     ticks = cleaning.clean_ticks(messages)
     return triggered(ticks.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger).start()

@@ -78,23 +78,23 @@ def _messages(ticks) -> list[tuple]:
 def test_each_tick_is_in_a_streamed_candle_or_in_the_late_table(spark, tmp_path):
     rng = random.Random(4)
     # Made-up ticks over two hours, most in order, some up to half an hour late.
-    ticks = [(rng.choice("AB"), float(rng.randint(1, 50)), 30 * i - (rng.random() < 0.2) * rng.randint(0, 1800)) for i in range(240)]
+    ticks = [(rng.choice("AB"), float(rng.randint(1, 50)), 30 * i - (rng.random() < 0.2) * rng.randint(0, 3600)) for i in range(240)]
     landed, table, late, staging = (str(tmp_path / n) for n in ("in", "candles", "late", "staging"))
 
     def run():
         source = topic.read_landed(spark, landed, max_files_per_trigger=1)
         late_ticks.candles_and_late_ticks(source, table, late, str(tmp_path / "ck"), staging, trigger=DRAIN).awaitTermination()
 
-    for i in range(0, 240, 60):
-        _append(spark, landed, _messages(ticks[i : i + 60]), MESSAGE_SCHEMA)
+    for i in range(0, 240, 40):
+        _append(spark, landed, _messages(ticks[i : i + 40]), MESSAGE_SCHEMA)
         run()
-        if i == 120:
+        if i == 160:
             late_ticks.correct_candles(spark, table, late, staging)
     streamed = late_ticks.read_candles(spark, table).agg(F.sum("trade_count") - F.sum("late_count")).first()[0]
     found = spark.read.parquet(late)
-    # By hand: late are ticks whose minute ended two minutes or more before the newest of earlier batches.
-    want = [t for k, (_, _, t) in enumerate(ticks) if k >= 60 and t // 60 * 60 + 60 <= max(x[2] for x in ticks[: k // 60 * 60]) - 120]
-    assert found.count() == len(want) > 5 and streamed + len(want) == 240
+    # By hand: late are ticks whose minute ended two minutes or more before the newest up to the batch before the last.
+    want = [t for k, (_, _, t) in enumerate(ticks) if k >= 80 and t // 60 * 60 + 60 <= max(x[2] for x in ticks[: k // 40 * 40 - 40]) - 120]
+    assert found.count() == len(want) > 2 and streamed + len(want) == 240
 
     for _ in range(2):  # a second correction changes nothing
         late_ticks.correct_candles(spark, table, late, staging)
