@@ -7,12 +7,12 @@ returns the written table read back, so the result reflects what was stored.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.operators import candles, cleaning, quotes, serving, sketches
+from candlewick.operators import candles, cleaning, forecasts, quotes, serving, sketches
 from candlewick.plans import params
 from candlewick.sources import keyed, lake
 from candlewick.sources.tables import CANDLE_LOG, CANDLE_SCHEMA, MESSAGES, PRICE_TICKS, QUOTES, RAW_ARCHIVE, read_table
@@ -228,3 +228,23 @@ def price_percentile_store(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "price-summaries")
     add_price_summaries(read_table(spark, folder, PRICE_TICKS), f"{root}/summaries", 1, f"{root}/_staging")
     return price_percentiles(spark, f"{root}/summaries")
+
+
+def forecast_hourly_closes(spark: SparkSession, final: DataFrame, path: str, start: datetime | None = None) -> DataFrame:
+    """Learn price cycles from the candles before ``start``, save them at ``path``, and forecast from there on.
+
+    ``start`` is a UTC midnight, by default that of the newest candle's day. ``final`` has one
+    candle per symbol and minute. See ``forecasts.forecast_closes`` for the result.
+    """
+    closes = lake.staged(forecasts.hourly_closes(final), "hourly-closes")
+    newest, midnight = closes.agg(F.max("hour"), F.date_trunc("day", F.max("hour"))).first()
+    start = start or midnight
+    forecasts.learn_cycles(closes.filter(F.col("hour") < F.lit(start).cast("timestamp"))).write.mode("errorifexists").parquet(path)
+    end = None if newest is None else newest + timedelta(hours=1)
+    return forecasts.forecast_closes(closes, spark.read.parquet(path), start, end)
+
+
+def hourly_close_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast every symbol's hourly closes on the newest day from a model of the days before."""
+    final = candles.final_candles(read_table(spark, folder, CANDLE_LOG))
+    return forecast_hourly_closes(spark, final, new_work_dir(spark, "price-cycles"))
