@@ -177,47 +177,22 @@ def price_spikes(ticks: DataFrame, threshold: float = 0.05, stage: Stage | None
     )
 
 
-def sessions(ticks: DataFrame, gap_ms: int = 5 * 60_000, stage: Stage | None = None) -> DataFrame:
+def sessions(ticks: DataFrame, gap_ms: int = 5 * 60_000) -> DataFrame:
     """Split each symbol's ticks into sessions separated by pauses longer than ``gap_ms``.
 
-    A tick opens a session when it is the symbol's first or follows its previous
-    tick by more than the gap; a session is then identified by its opening tick's
-    time, found as the latest opening at or before each tick (a running max
-    computed per bucket with a carry-over, like the previous-tick lookup).
+    Ticks in one stretch of ``gap_ms`` always share a session, so they are summed up first.
+    Only these sums, one per symbol and stretch, are then put in order.
     """
-    with_prev = with_previous_tick(ticks, stage)
-    opens = with_prev.withColumn(
-        "_open",
-        F.col("prev_event_time").isNull()
-        | (F.col("event_time") - F.col("prev_event_time") > F.lit(gap_ms)),
-    )
-    bucket = F.floor(F.col("event_time") / F.lit(60_000))
-    opens = opens.withColumn("_bucket", bucket)
-    if stage:
-        opens = stage(opens)
-    # Latest session opening inside each bucket, then carried across buckets.
-    # Among ticks at the same time, the one opening a session sorts first.
-    w_in = (
-        Window.partitionBy("symbol", "_bucket")
-        .orderBy("event_time", "price", F.col("_open").desc())
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    opens = opens.withColumn(
-        "_start_in", F.max(F.when(F.col("_open"), F.col("event_time"))).over(w_in)
-    )
-    per_bucket = opens.groupBy("symbol", "_bucket").agg(
-        F.max(F.when(F.col("_open"), F.col("event_time"))).alias("_last_open")
-    )
-    w_b = Window.partitionBy("symbol").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_carry", F.max("_last_open").over(w_b)).drop("_last_open")
-    tagged = opens.join(per_bucket, ["symbol", "_bucket"]).withColumn(
-        "_session", F.coalesce("_start_in", "_carry")
-    )
-    return tagged.groupBy("symbol", "_session").agg(
-        F.min("event_timestamp").alias("session_start"),
-        F.max("event_timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("ticks"),
-    ).select("symbol", "session_start", "session_end", "ticks")
+    stretches = ticks.groupBy("symbol", F.floor(F.col("event_time") / F.lit(gap_ms + 1)).alias("stretch")).agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"),
+        F.min("event_timestamp").alias("session_start"), F.max("event_timestamp").alias("session_end"),
+        F.count(F.lit(1)).alias("ticks"))
+    in_order = Window.partitionBy("symbol").orderBy("stretch")
+    pause = F.col("first") - F.lag("last").over(in_order)
+    numbered = stretches.withColumn("opens", F.when(pause <= gap_ms, 0).otherwise(1)).withColumn("session", F.sum("opens").over(in_order))
+    return numbered.groupBy("symbol", "session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("ticks").alias("ticks"),
+    ).drop("session")
 
 
 def stale_symbols(ticks: DataFrame, as_of, limit_minutes: int = 15) -> DataFrame:

@@ -104,6 +104,17 @@ def candles_of_parts(parts: DataFrame, *keep: str) -> DataFrame:
         "trade_count", *keep)
 
 
+def sliding_candles(ticks: DataFrame, minutes: int) -> DataFrame:
+    """Candles of ``minutes`` whole minutes that slide by one, with the columns of candles.
+
+    Ticks are first summed up per minute, so only minutes are repeated for the windows they are in.
+    """
+    minute = F.expr("INTERVAL 1 MINUTE")
+    starts = F.sequence(F.col("window_start") - minute * (minutes - 1), "window_start", minute)
+    merged = merge_parts(candle_parts(ticks).withColumn("window_start", F.explode(starts)))
+    return candles_of_parts(merged).withColumn("window_end", F.col("window_start") + minute * minutes)
+
+
 def final_candles(candle_log: DataFrame) -> DataFrame:
     """Collapse an appended revision log to one final candle per (symbol, window_start).
 

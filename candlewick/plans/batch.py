@@ -82,8 +82,7 @@ def ohlc_candles_1d(spark: SparkSession, folder: str) -> DataFrame:
 
 def ohlc_sliding_5m(spark: SparkSession, folder: str) -> DataFrame:
     """Five-minute candles sliding by one minute."""
-    df = candles.ohlc(_clean(spark, folder), "5 minutes", "1 minute")
-    return df.select(
+    return candles.sliding_candles(_clean(spark, folder), 5).select(
         "symbol", "window_start", "window_end", "open_price", "high_price",
         "low_price", "close_price", "trade_count",
     )
@@ -177,7 +176,7 @@ def price_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions of activity per symbol separated by pauses over 5 minutes."""
-    return analysis.sessions(_clean(spark, folder), 5 * 60_000, stage=staged)
+    return analysis.sessions(_clean(spark, folder), 5 * 60_000)
 
 
 def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -185,6 +185,13 @@ def clustered_tick_layout(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def interleaved_tick_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """The serving table rewritten so that reads of one symbol and reads of one hour are both cheap, read back."""
+    path = f"{new_work_dir(spark, 'interleaved')}/price_ticks"
+    lake.write_interleaved(read_table(spark, folder, PRICE_TICKS), path)
+    return spark.read.parquet(path)
+
+
 def clustered_range_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The busiest symbol's ticks over the second day, read from the clustered copy."""
     path = _clustered_copy(spark, folder)

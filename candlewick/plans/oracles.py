@@ -547,6 +547,8 @@ SELECT DISTINCT * FROM (
 )
 """
 
+INTERLEAVED_TICK_LAYOUT_SQL = "SELECT event_time, event_timestamp, symbol, price FROM price_ticks"
+
 CLUSTERED_TICK_LAYOUT_SQL = _with(TICKS_CTE) + """
 SELECT event_time, event_timestamp, symbol, price, CAST(event_timestamp AS DATE) AS day FROM ticks
 """
@@ -568,6 +570,7 @@ JOB_ORACLES = {
     "tick_table_dedup": TICK_TABLE_DEDUP_SQL,
     "tick_table_merge": TICK_TABLE_MERGE_SQL,
     "clustered_tick_layout": CLUSTERED_TICK_LAYOUT_SQL,
+    "interleaved_tick_layout": INTERLEAVED_TICK_LAYOUT_SQL,
     "clustered_range_scan": CLUSTERED_RANGE_SCAN_SQL,
 }
 

@@ -1,8 +1,8 @@
-"""Parquet lake writers: raw and clean archives, compaction and clustered layouts."""
+"""Parquet lake writers: raw and clean archives, compaction, clustered and interleaved layouts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -79,6 +79,38 @@ def write_clustered(ticks: DataFrame, path: str, time_col: str = "event_timestam
     )
 
 
+# Steps that the interleaved layout cuts symbols and hours into, as a power of two.
+LAYOUT_BITS = 10
+
+
+def _places(ticks: DataFrame, value: Column, name: str) -> DataFrame:
+    """``name, name_place`` for every distinct value: its place in sort order, in steps that hold equally many rows."""
+    counts = ticks.groupBy(value.alias(name)).agg(F.count("*").alias("n"))
+    upto = F.sum("n").over(Window.orderBy(name))  # one row per symbol or hour
+    total = F.sum("n").over(Window.partitionBy())
+    return counts.select(name, F.floor((upto - F.col("n") / 2) / total * 2**LAYOUT_BITS).cast("bigint").alias(f"{name}_place"))
+
+
+def write_interleaved(ticks: DataFrame, path: str, time_col: str = "event_timestamp", files: int | None = None) -> None:
+    """Write ticks so that the rows of one symbol and those of one hour both lie in few row groups.
+
+    Rows are sorted along a Z-order curve, which takes the bits of the symbol's and the
+    hour's place in turn. Readers need nothing but a filter on either column. Use
+    :func:`write_clustered` instead if nearly all reads name a symbol and a day.
+    """
+    n = files or int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hour = F.date_trunc("hour", time_col)
+    placed = ticks.withColumn("_hour", hour).join(_places(ticks, F.col("symbol"), "symbol"), "symbol").join(
+        _places(ticks, hour, "_hour"), "_hour")
+    curve = F.lit(0).cast("bigint")
+    for bit in range(LAYOUT_BITS):
+        for side, name in enumerate(("_hour_place", "symbol_place")):
+            curve = curve.bitwiseOR(F.shiftleft(F.shiftright(name, bit).bitwiseAND(F.lit(1)), 2 * bit + side))
+    order = ["_curve", "symbol", time_col]
+    placed.withColumn("_curve", curve).repartitionByRange(n, *order).sortWithinPartitions(*order).select(
+        *ticks.columns).write.mode("errorifexists").parquet(path)
+
+
 def read_clustered_range(spark: SparkSession, path: str, symbol: str, t_from, t_to,
                          time_col: str = "event_timestamp") -> DataFrame:
     """One symbol's rows with ``t_from <= time < t_to`` from a clustered copy.

@@ -45,9 +45,8 @@ def dedup_clean_lake(messages: DataFrame, path: str, checkpoint: str, trigger: d
     The seen keys live in the state store, so copies are dropped however far
     apart they arrive; producer resends under new offsets are kept.
     """
-    unique = messages.dropDuplicates(audits.MESSAGE_KEY)
-    ticks = cleaning.clean_ticks(unique, keep=["topic", "partition", "offset"])
-    return triggered(lake_stream(ticks, path, checkpoint), trigger).start()
+    ticks = cleaning.clean_ticks(messages, keep=audits.MESSAGE_KEY)  # first, so that no message bytes are shuffled
+    return triggered(lake_stream(ticks.dropDuplicates(audits.MESSAGE_KEY), path, checkpoint), trigger).start()
 
 
 def candle_stream(messages: DataFrame, size: str = "1 minute", watermark: str = "2 minutes") -> DataFrame:

@@ -8,11 +8,12 @@ import math
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 
 from candlewick.operators import analysis, serving
 from candlewick.sources import keyed, lake
-from candlewick.sources.tables import CANDLE_SCHEMA, TICK_TABLE_SCHEMA
+from candlewick.sources.tables import CANDLE_SCHEMA, PRICE_TICKS, TICK_TABLE_SCHEMA, read_table
 
 T = dt.datetime(2024, 1, 1, 0, 0)
 
@@ -83,6 +84,27 @@ def test_clustered_layout_partitions_by_day(spark):
     assert [r["price"] for r in got.collect()] == [21.0, 23.0, 25.0, 27.0, 29.0]
 
 
+def test_interleaved_layout_suits_reads_by_symbol_and_by_hour(spark, sf001):
+    ticks = read_table(spark, sf001, PRICE_TICKS)
+    path = f"{_tmp()}/t"
+    lake.write_interleaved(ticks, path, files=64)
+    assert spark.read.parquet(path).exceptAll(ticks).isEmpty() and spark.read.parquet(path).count() == ticks.count()
+    groups = [f.metadata.row_group(i) for f in map(pq.ParquetFile, glob.glob(f"{path}/*.parquet")) for i in range(f.metadata.num_row_groups)]
+
+    def read_for(column: str, value) -> float:
+        """Share of the row groups whose statistics don't rule the value out."""
+        at = ticks.columns.index(column)
+        return sum(g.column(at).statistics.min <= value <= g.column(at).statistics.max for g in groups) / len(groups)
+
+    symbols = [r[0] for r in ticks.select("symbol").distinct().sort("symbol").collect()]
+    hours = [dt.datetime(2025, 2, day, 12, 30, tzinfo=dt.timezone.utc) for day in range(3, 10)]
+    assert len(groups) >= 60
+    assert sum(read_for("symbol", s) for s in symbols) / len(symbols) < 0.25
+    assert sum(read_for("event_timestamp", h) for h in hours) / len(hours) < 0.25
+    lake.write_interleaved(ticks.limit(0), f"{path}-empty")
+    assert spark.read.schema(ticks.schema).parquet(f"{path}-empty").count() == 0
+
+
 def test_seed_style_rows_through_the_newest_list(spark):
     # A hand-loaded candle that is neither minute-aligned nor computed from ticks.
     start = T - dt.timedelta(seconds=17)
