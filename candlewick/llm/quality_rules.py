@@ -145,7 +145,8 @@ def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """Add the statistics, ``base_failed``, ``failed_rule`` and ``kept`` to documents.
 
     Documents of under 50 words or mostly repeated words fail the base rules, which
-    includes NULL and empty texts; others are kept unless a learned rule holds.
+    includes NULL and empty texts; others are kept unless a learned rule holds. Repeated
+    rows are judged alike; an empty table gives no rows.
     """
     judged = with_statistics(docs).withColumn("base_failed", F.expr(BASE_FAILED)).withColumn("failed_rule", first_rule(rules))
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("failed_rule").isNull())

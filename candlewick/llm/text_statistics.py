@@ -29,19 +29,22 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     ``word_chars`` are the characters in words, ``n_symbols`` those of ``#*$%&|<>``,
     ``n_capitals`` ASCII capitals. ``n_dup_lines`` are lines with a word that equal an
     earlier line. ``n_repeat_words`` are words inside a run of three words that the
-    text holds at least twice. Columns of these names are replaced.
+    text holds at least twice. Columns of these names are replaced, in any case of letters;
+    others keep their name and value, whatever it is.
     """
+    # Working columns have longer names than any column of the documents, so they clash with none.
+    words_, lines_, runs_, sorted_, at_ = ("_" * max(map(len, docs.columns)) + name for name in ("words", "lines", "runs", "sorted", "at"))
     text = F.coalesce("text", F.lit(""))
     trimmed = F.btrim(text, F.lit(BLANKS))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     own = docs.select(
-        *[F.col(c) for c in docs.columns if c not in STATISTICS],
-        F.when(trimmed != "", F.split(trimmed, BLANK_RUN)).otherwise(F.array().cast("array<string>")).alias("_words"),
-        lines.alias("_lines"),
+        *[F.col(c) for c in docs.columns if c.lower() not in STATISTICS],
+        F.when(trimmed != "", F.split(trimmed, BLANK_RUN)).otherwise(F.array().cast("array<string>")).alias(words_),
+        lines.alias(lines_),
         _characters(text, r"[^#*$%&|<>]+").alias("n_symbols"),
         _characters(text, r"[^A-Z]+").alias("n_capitals"),
     )
-    words = F.col("_words")
+    words = F.col(words_)
     runs = F.transform(
         F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))),
         lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)),
@@ -49,20 +52,20 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     own = own.select(
         "*", F.size(words).cast("bigint").alias("n_words"),
         F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
-        runs.alias("_runs"),
+        (F.size(lines_) - F.size(F.array_distinct(lines_))).cast("bigint").alias("n_dup_lines"),
+        runs.alias(runs_),
     )
     # Runs in hash order, with their positions; only texts that repeat one are sorted.
-    repeats = F.size(F.array_distinct("_runs")) < F.size("_runs")
+    repeats = F.size(F.array_distinct(runs_)) < F.size(runs_)
     own = own.select("*", F.when(repeats, F.sort_array(F.transform(
-        "_runs", lambda run, i: F.struct(run.alias("run"), i.alias("at"))))).alias("_sorted"))
-    ordered = F.col("_sorted")
+        runs_, lambda run, i: F.struct(run.alias("run"), i.alias("at"))))).alias(sorted_))
+    ordered = F.col(sorted_)
     repeated = F.filter(ordered, lambda x, i: x["run"].eqNullSafe(F.get(ordered, i - 1)["run"])
                         | x["run"].eqNullSafe(F.get(ordered, i + 1)["run"]))
-    own = own.select("*", F.sort_array(F.transform(repeated, lambda x: x["at"])).alias("_at"))
-    at = F.col("_at")
+    own = own.select("*", F.sort_array(F.transform(repeated, lambda x: x["at"])).alias(at_))
+    at = F.col(at_)
     covered = F.aggregate(at, F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")), lambda s, x: F.struct(
         (s["n"] + F.least(F.lit(3), x - s["last"])).alias("n"), x.alias("last")))["n"]
     own = own.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("bigint"))
     # A later filter on a statistic must not be pushed down here, where it would compute it again.
-    return keep_where(own.drop("_words", "_lines", "_runs", "_sorted", "_at"), F.lit(True))
+    return keep_where(own.drop(words_, lines_, runs_, sorted_, at_), F.lit(True))

@@ -114,7 +114,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
 
     ``tokenizer_file`` is a byte-level tokenizer's JSON file on the machine that submits
     the job; by default ``byte_bpe_50k.json`` in TOKENIZER_DIR. Words are what its split
-    pattern finds, white space included. NULL and empty texts have no tokens.
+    pattern finds, white space included. NULL and empty texts have no tokens. Repeated rows give equal
+    results; other columns are ignored; an empty table gives no rows.
     """
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())

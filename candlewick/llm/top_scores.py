@@ -127,7 +127,9 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     ``vectors`` has ``vec_id, v`` (whole numbers, see ``quantized``). Queries are the rows
     where ``is_query`` holds; every other row is a candidate. Ties go to the smaller
     vec_id. A query with fewer than ``k`` others returns them all. A score that 64 bits
-    can't hold is NULL, but has its right rank.
+    can't hold is NULL, but has its right rank. Vectors that are equal under different
+    vec_ids all count; rows with a query's own vec_id are never its candidates. Other columns
+    are ignored; an empty table gives no rows.
     """
     rows = staged(vectors.withColumn("asks", is_query), "vectors")
     counts = rows.agg(F.count_if("asks"), F.count("*")).first()

@@ -139,7 +139,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = RULES)
 
     ``pages`` has ``page_id`` and ``url``. The longest fitting rule decides; without one,
     a URL is blocked if the model gives it more than an even chance. A URL that is NULL
-    or has no ``://`` has an empty host and path, fits no rule and is allowed.
+    or has no ``://`` has an empty host and path, fits no rule and is allowed. Repeated rows are
+    judged alike; other columns are ignored; an empty table gives no rows.
     """
     text, verdict = matching_rule(rules)
     judged = model.with_chance(with_parts(pages.select("page_id", "url")))

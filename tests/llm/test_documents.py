@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from candlewick.llm import mixing, near_copies, packing, quality_rules, site_quality, token_counts
@@ -172,6 +173,18 @@ def test_empty_tables_and_missing_labels(docs, labelled):
     assert site_quality.classify(docs, labels).count() == docs.count()
 
 
+def test_rules_leave_columns_with_clashing_names_alone(docs):
+    names = ("_words", "_lines", "_runs", "_sorted", "_at", "__words", "row")
+    clashing = docs.select("*", *[F.lit(name).alias(name) for name in names], F.lit("old").alias("N_Words"))
+    rules = [(quality_rules.Condition("symbols per word", True, 0.1),)]
+    judged = quality_rules.judge(clashing, rules)
+    plain = {r["doc_id"]: (r["n_words"], r["n_repeat_words"], r["kept"]) for r in quality_rules.judge(docs, rules).collect()}
+    rows = judged.collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_repeat_words"], r["kept"]) for r in rows} == plain
+    assert all(r[name] == name for r in rows for name in names)
+    assert quality_rules.passing(clashing, rules).columns == clashing.columns
+
+
 def test_long_runs_of_blanks_have_the_tokenizers_ids(monkeypatch):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ranks = packing.read_ranks()

@@ -185,6 +185,14 @@ def test_only_a_schemes_own_port_is_left_out(spark):
     assert revisits.resolve_revisits(none).count() == 0
 
 
+def test_empty_tables_give_no_rows(spark):
+    pages = spark.createDataFrame([], "page_id bigint, url string, html string")
+    assert url_filter.judge_urls(pages, url_filter.fit_urls(url_filter.labelled_by_terms(pages))).count() == 0
+    assert extract_text(pages).count() == 0
+    vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
+    assert top_scores.top_scores(top_scores.quantized(vectors), F.col("vec_id") % 20 == 0).count() == 0
+
+
 def test_deeply_nested_pages_take_seconds():
     # Made-up pages that close nothing.
     start = time.monotonic()
