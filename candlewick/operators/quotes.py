@@ -71,16 +71,27 @@ def unanswered(quotes: DataFrame, messages: DataFrame, wait_minutes: int = 5, la
     Messages are first reduced to the first and last time of each minute. A minute is no
     longer than the wait, so these two tell whether any message fell into it, and a busy
     symbol costs the join one row a minute.
+
+    Time is cut into stretches as long as a quote looks ahead. Minutes join the quotes of
+    their own stretch and of the one before, so a quote meets a few minutes only, however
+    long its symbol's history is.
     """
     minutes = messages.withWatermark("timestamp", lateness).groupBy(
         F.window("timestamp", "1 minute").alias("minute"), F.col("symbol").alias("heard")
     ).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
     minutes = minutes.select("heard", "first", "last", F.window_time("minute").alias("minute_end"))
+
+    def stretch(time: str) -> Column:
+        return F.floor(F.unix_seconds(time) / (60 * (wait_minutes + 1)))
+
+    minutes = minutes.withColumn("near", F.explode(F.array(stretch("minute_end") - 1, stretch("minute_end"))))
     # Plain intervals: from these a stream tells how long to keep a row.
     end, last_end = (F.col("fetched_at") + F.expr(f"INTERVAL {n} MINUTES") for n in (wait_minutes, wait_minutes + 1))
     within = (F.col("minute_end") >= F.col("fetched_at")) & (F.col("minute_end") <= last_end)
-    answers = (F.col("symbol") == F.col("heard")) & within & (F.col("last") >= F.col("fetched_at")) & (F.col("first") <= end)
-    joined = quotes.withWatermark("fetched_at", lateness).join(minutes, answers, "left")
+    same = (F.col("symbol") == F.col("heard")) & (F.col("stretch") == F.col("near"))
+    answers = same & within & (F.col("last") >= F.col("fetched_at")) & (F.col("first") <= end)
+    asked = quotes.withWatermark("fetched_at", lateness).withColumn("stretch", stretch("fetched_at"))
+    joined = asked.join(minutes, answers, "left")
     return joined.filter(F.col("heard").isNull()).select("response_id", "symbol", "fetched_at")
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,6 +124,21 @@ def test_a_quote_is_answered_at_both_ends_of_its_wait(spark):
     assert sorted(r["response_id"] for r in quotes.unanswered(asked, heard, 5).collect()) == [1, 3, 5, 6]
 
 
+@pytest.mark.parametrize("wait", [1, 5])
+def test_quotes_meet_only_the_minutes_near_them(spark, capsys, wait):
+    rng = random.Random(wait)
+    # Made-up times of one symbol over five hours, some of them on full minutes.
+    asked, heard = ([rng.choice([rng.randint(0, 300) * 60, rng.randint(0, 18_000)]) for _ in range(n)] for n in (400, 60))
+    alerts = quotes.unanswered(
+        spark.createDataFrame([(i, "A", _at(t)) for i, t in enumerate(asked)], "response_id bigint, symbol string, fetched_at timestamp"),
+        spark.createDataFrame([("A", _at(t)) for t in heard], "symbol string, timestamp timestamp"), wait)
+    want = [i for i, t in enumerate(asked) if not any(t <= h <= t + 60 * wait for h in heard)]
+    assert sorted(r["response_id"] for r in alerts.collect()) == want and 0 < len(want) < 400
+    alerts.explain()
+    # The join's keys hold the time as well, so a busy symbol isn't compared with all of its history.
+    assert re.search(r"Join \[symbol#\d+, stretch#\d+L\], \[heard#\d+, near#\d+L\]", capsys.readouterr().out)
+
+
 def test_rollups_redo_only_changed_hours(spark, tmp_path):
     def candle(minute: int, close: float, count: int, seconds: int = 60):
         return (_at(60 * minute), _at(60 * minute + seconds), "A", 1.0, close + 1, 0.5, close, count)
