@@ -74,44 +74,37 @@ def as_text(parsed: Column, name: str) -> Column:
     return F.try_variant_get(parsed, f"$[0].{name}", "string")
 
 
+def string_content(value: Column, type_name: Column) -> Column:
+    """The content of a VARIANT that is a JSON string; NULL for any other type."""
+    return F.when(type_name == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def _is_numeric(type_name: Column) -> Column:
     return type_name.isin("BIGINT", "DOUBLE") | type_name.startswith("DECIMAL")
 
 
-def message_symbol(parsed: Column) -> Column:
+def message_symbol(value: Column, type_name: Column) -> Column:
     """A JSON string kept exactly, or a JSON number as its text; otherwise NULL."""
-    t = json_type(field(parsed, "symbol"))
-    return F.when((t == "STRING") | _is_numeric(t), as_text(parsed, "symbol"))
+    return F.when((type_name == "STRING") | _is_numeric(type_name), F.try_variant_get(value, "$", "string"))
 
 
-def message_price(parsed: Column) -> Column:
-    """A JSON number, or a string holding a decimal number or NaN, as double."""
-    t = json_type(field(parsed, "price"))
-    text = as_text(parsed, "price")
-    from_string = F.when(
-        F.regexp_like(text, F.lit(DECIMAL_TEXT)) | (text == "NaN"), text.try_cast("double")
-    )
-    return (
-        F.when(_is_numeric(t), F.try_variant_get(parsed, "$[0].price", "double"))
-        .when(t == "STRING", from_string)
-    )
+def message_price(value: Column, type_name: Column, text: Column) -> Column:
+    """A JSON number, or a string holding a decimal number or NaN, as double.
+
+    ``text`` is the value's :func:`string_content`.
+    """
+    return F.when(_is_numeric(type_name), F.try_variant_get(value, "$", "double")).when(
+        F.regexp_like(text, F.lit(DECIMAL_TEXT)) | (text == "NaN"), text.try_cast("double"))
 
 
-def message_event_time(parsed: Column) -> Column:
+def message_event_time(value: Column, type_name: Column, text: Column) -> Column:
     """A JSON integer, or a string of digits with its fraction cut off, as bigint.
 
-    A bare number with a fraction or exponent is not accepted.
+    A bare number with a fraction or exponent is not accepted. ``text`` is the value's
+    :func:`string_content`.
     """
-    t = json_type(field(parsed, "eventTime"))
-    text = as_text(parsed, "eventTime")
-    from_string = F.when(
-        F.regexp_like(text, F.lit(DIGITS_WITH_FRACTION)),
-        F.regexp_extract(text, r"^([0-9]+)", 1).try_cast("bigint"),
-    )
-    return (
-        F.when(t == "BIGINT", F.try_variant_get(parsed, "$[0].eventTime", "bigint"))
-        .when(t == "STRING", from_string)
-    )
+    return F.when(type_name == "BIGINT", F.try_variant_get(value, "$", "bigint")).when(
+        F.regexp_like(text, F.lit(DIGITS_WITH_FRACTION)), F.regexp_extract(text, r"^([0-9]+)", 1).try_cast("bigint"))
 
 
 def in_timestamp_range(epoch_ms: Column) -> Column:

@@ -41,21 +41,25 @@ def value_text(df: DataFrame) -> Column:
 
 
 def with_message_fields(df: DataFrame) -> DataFrame:
-    """Add ``_obj``, ``symbol``, ``price`` and ``event_time`` (NULL when unreadable)."""
+    """Add ``_text``, ``_obj``, ``symbol``, ``price`` and ``event_time`` (NULL when unreadable).
+
+    Every value that later steps name more than once is a column of its own, so Spark
+    works it out once a message.
+    """
     configure(df.sparkSession)
-    text = value_text(df)
-    # Parse once; the parsed value feeds all three fields.
-    parsed_df = df.withColumn("_text", text).withColumn("_v", J.parse(F.col("_text")))
-    parsed = F.col("_v")
-    obj = J.is_object(F.col("_text"), parsed)
-    raw_time = F.when(obj, J.message_event_time(parsed))
-    return (
-        parsed_df.withColumn("_obj", obj)
-        .withColumn("symbol", F.when(F.col("_obj"), J.message_symbol(parsed)))
-        .withColumn("price", F.when(F.col("_obj"), J.message_price(parsed)))
-        .withColumn("event_time", F.when(J.in_timestamp_range(raw_time), raw_time))
-        .drop("_v")
-    )
+    obj = F.col("_obj")
+    parsed = df.withColumn("_text", value_text(df)).withColumn("_v", J.parse(F.col("_text")))
+    fields = parsed.withColumn("_obj", J.is_object(F.col("_text"), F.col("_v"))).withColumns(
+        {f"_{name}": F.when(obj, J.field(F.col("_v"), name)) for name in ("symbol", "price", "eventTime")})
+    typed = fields.withColumns({f"{c}_type": J.json_type(F.col(c)) for c in ("_symbol", "_price", "_eventTime")})
+    texts = typed.withColumns({f"{c}_text": J.string_content(F.col(c), F.col(f"{c}_type")) for c in ("_price", "_eventTime")})
+    read = texts.withColumns({
+        "symbol": J.message_symbol(F.col("_symbol"), F.col("_symbol_type")),
+        "price": J.message_price(F.col("_price"), F.col("_price_type"), F.col("_price_text")),
+        "event_time": J.message_event_time(F.col("_eventTime"), F.col("_eventTime_type"), F.col("_eventTime_text")),
+    })
+    in_range = F.when(J.in_timestamp_range(F.col("event_time")), F.col("event_time"))
+    return read.withColumn("event_time", in_range).select(*df.columns, "_text", "_obj", "symbol", "price", "event_time")
 
 
 def outcome_column() -> Column:

@@ -85,3 +85,10 @@ def test_one_json_parse_per_row(messages):
     plan = cleaning.clean_ticks(messages)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson(") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_message_fields_are_each_looked_up_once(spark):
+    """The plan names each field's path once, however many rules use the field."""
+    messages = spark.createDataFrame([('{"symbol":"A","price":"1.5","eventTime":1}',)], "value string")
+    plan = cleaning.clean_ticks(messages)._jdf.queryExecution().executedPlan().toString()
+    assert [plan.count(f"$[0].{name}") for name in ("symbol", "price", "eventTime")] == [1, 1, 1]
