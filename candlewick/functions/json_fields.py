@@ -23,6 +23,12 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TOO_FINE = r"\.[0-9]{18}0*[1-9]"
 PLAIN_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 DIGITS_WITH_FRACTION = r"^[0-9]+(\.[0-9]*)?$"
+# A message as JSON encoders write it by default: its three fields in order, without blanks or
+# escapes, and numbers short enough to read alike as text and as JSON. ``-0.0`` would not.
+COMPACT_MESSAGE = (
+    r'^\{"symbol":"[^"\\\x00-\x1f]{0,1000}","price":(?:0|[1-9][0-9]{0,14})(?:\.[0-9]{1,15})?,'
+    r'"eventTime":(?:0|[1-9][0-9]{0,14})\}\z'
+)
 # Characters JSON allows around values.
 JSON_BLANKS = " \t\r\n"
 
@@ -59,6 +65,23 @@ def is_object(text: Column, parsed: Column) -> Column:
     return is_json(text, parsed) & (F.substring(F.ltrim(text, F.lit(JSON_BLANKS)), 1, 1) == F.lit("{"))
 
 
+def is_compact_message(text: Column) -> Column:
+    """True for a message whose fields :func:`compact_fields` can read."""
+    return F.coalesce(F.regexp_like(text, F.lit(COMPACT_MESSAGE)), F.lit(False))
+
+
+def compact_fields(text: Column) -> dict[str, Column]:
+    """``symbol``, ``price`` and ``event_time`` of a compact message, cut out of its text.
+
+    This takes a small part of the time that parsing does, with the same result.
+    """
+    return {
+        "symbol": F.substring_index(F.substring_index(text, '"', 4), '"', -1),
+        "price": F.substring_index(F.substring_index(text, ":", -2), ",", 1).try_cast("double"),
+        "event_time": F.rtrim(F.substring_index(text, ":", -1), F.lit("}")).try_cast("bigint"),
+    }
+
+
 def field(parsed: Column, name: str) -> Column:
     """The top-level field ``name`` as a VARIANT (NULL when absent)."""
     return F.variant_get(parsed, f"$[0].{name}", "variant")

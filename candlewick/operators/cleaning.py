@@ -44,20 +44,23 @@ def with_message_fields(df: DataFrame) -> DataFrame:
     """Add ``_text``, ``_obj``, ``symbol``, ``price`` and ``event_time`` (NULL when unreadable).
 
     Every value that later steps name more than once is a column of its own, so Spark
-    works it out once a message.
+    works it out once a message. Only messages that are not in the compact form are parsed.
     """
     configure(df.sparkSession)
-    obj = F.col("_obj")
-    parsed = df.withColumn("_text", value_text(df)).withColumn("_v", J.parse(F.col("_text")))
-    fields = parsed.withColumn("_obj", J.is_object(F.col("_text"), F.col("_v"))).withColumns(
+    obj, compact = F.col("_obj"), F.col("_compact")
+    texts = df.withColumn("_text", value_text(df)).withColumn("_compact", J.is_compact_message(F.col("_text")))
+    parsed = texts.withColumn("_v", F.when(~compact, J.parse(F.col("_text"))))
+    fields = parsed.withColumn("_obj", compact | J.is_object(F.col("_text"), F.col("_v"))).withColumns(
         {f"_{name}": F.when(obj, J.field(F.col("_v"), name)) for name in ("symbol", "price", "eventTime")})
     typed = fields.withColumns({f"{c}_type": J.json_type(F.col(c)) for c in ("_symbol", "_price", "_eventTime")})
-    texts = typed.withColumns({f"{c}_text": J.string_content(F.col(c), F.col(f"{c}_type")) for c in ("_price", "_eventTime")})
-    read = texts.withColumns({
+    contents = typed.withColumns({f"{c}_text": J.string_content(F.col(c), F.col(f"{c}_type")) for c in ("_price", "_eventTime")})
+    parsed_fields = {
         "symbol": J.message_symbol(F.col("_symbol"), F.col("_symbol_type")),
         "price": J.message_price(F.col("_price"), F.col("_price_type"), F.col("_price_text")),
         "event_time": J.message_event_time(F.col("_eventTime"), F.col("_eventTime_type"), F.col("_eventTime_text")),
-    })
+    }
+    read = contents.withColumns(
+        {name: F.when(compact, cut).otherwise(parsed_fields[name]) for name, cut in J.compact_fields(F.col("_text")).items()})
     in_range = F.when(J.in_timestamp_range(F.col("event_time")), F.col("event_time"))
     return read.withColumn("event_time", in_range).select(*df.columns, "_text", "_obj", "symbol", "price", "event_time")
 
@@ -79,13 +82,8 @@ def clean_ticks(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``keep`` names input columns to carry along (such as ``partition`` and
     ``offset``), placed before the tick columns. Unreadable messages are dropped.
     """
-    fields = with_message_fields(messages).select(*keep, "_obj", "symbol", "price", "event_time")
-    readable = (
-        F.col("_obj")
-        & F.col("symbol").isNotNull()
-        & F.col("price").isNotNull()
-        & F.col("event_time").isNotNull()
-    )
+    fields = with_message_fields(messages).select(*keep, "symbol", "price", "event_time")
+    readable = F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("event_time").isNotNull()
     return keep_where(fields, readable).select(
         *keep,
         "symbol",

@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from candlewick.functions import json_fields as J
 from candlewick.operators import cleaning
 
 # Invented messages covering each way a value can be read or rejected.
@@ -92,3 +94,37 @@ def test_message_fields_are_each_looked_up_once(spark):
     messages = spark.createDataFrame([('{"symbol":"A","price":"1.5","eventTime":1}',)], "value string")
     plan = cleaning.clean_ticks(messages)._jdf.queryExecution().executedPlan().toString()
     assert [plan.count(f"$[0].{name}") for name in ("symbol", "price", "eventTime")] == [1, 1, 1]
+
+
+# Invented messages in or near the compact form, and whether they are read without a parse.
+FORMS = [
+    ('{"symbol":"A","price":1.50,"eventTime":1704067200123}', True),
+    ('{"symbol":" Ü:,}{ ","price":0.30000000000000004,"eventTime":0}', False),  # too many digits
+    ('{"symbol":" Ü:,}{ ","price":123456789012345.123456789012345,"eventTime":0}', True),
+    ('{"symbol":"","price":0,"eventTime":999999999999999}', True),
+    ('{"symbol":"A","price":-0.0,"eventTime":1}', False),
+    ('{"symbol":"A","price":01,"eventTime":1}', False),
+    ('{"symbol":"A","price":1.,"eventTime":1}', False),
+    ('{"symbol":"A\\"","price":1,"eventTime":1}', False),
+    ('{"symbol":"A\\u0042","price":1,"eventTime":1}', False),
+    ('{"symbol":"A\t","price":1,"eventTime":1}', False),
+    ('{"symbol":"A","price":1,"eventTime":1}\n', False),
+    ('{"symbol":"A","price":1,"eventTime":1} ', False),
+    ('{"symbol":"A","price":1,"eventTime":1}{}', False),
+    ('{"symbol":"A","price":1,"eventTime":1,"price":2}', False),
+    (None, False),
+]
+
+
+def test_compact_messages_read_as_the_parser_reads_them(spark, monkeypatch):
+    texts = [text for text, _ in FORMS] + [text for text, _ in CASES]
+    messages = spark.createDataFrame(list(enumerate(texts)), "id int, value string")
+    found = {r[0]: r[1] for r in messages.select("id", J.is_compact_message(F.col("value"))).collect()}
+    assert [found[i] for i in range(len(FORMS))] == [compact for _, compact in FORMS]
+
+    def read():
+        return {r["id"]: str(r) for r in cleaning.with_message_fields(messages).collect()}
+
+    mixed = read()
+    monkeypatch.setattr(J, "is_compact_message", lambda text: F.lit(False))
+    assert mixed == read()
