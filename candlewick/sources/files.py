@@ -23,6 +23,13 @@ def has_table(spark: SparkSession, path: str) -> bool:
     return is_finished(spark, path) or (fs.exists(there) and len(fs.listStatus(there)) > 0)
 
 
+def existing(spark: SparkSession, path: str, names: list[str]) -> list[str]:
+    """Those of the ``names`` that are files or folders right below ``path``; nothing else there is listed."""
+    there, fs = _open(spark, path)
+    make = spark._jvm.org.apache.hadoop.fs.Path
+    return [name for name in names if fs.exists(make(there, name))]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     there, fs = _open(spark, path)
     fs.mkdirs(there)

@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlewick.session import new_work_dir
+from candlewick.session import adaptive_execution, new_work_dir
 from candlewick.sources import files
 
 # Up to so many touched partitions are named to the scan one by one.
-PRUNED_PARTITIONS = 1000
+PRUNED_PARTITIONS = 10_000
 
 
 def _partitioned_writer(df: DataFrame, partition_by: str | None):
@@ -46,6 +46,12 @@ def _partitioned_writer(df: DataFrame, partition_by: str | None):
     )
 
 
+def _write_partitions(df: DataFrame, path: str, partition_by: str | None) -> None:
+    """Write a staged table; without adaptive execution Spark would ignore that rows are to be gathered."""
+    with adaptive_execution(df.sparkSession):
+        _partitioned_writer(df, partition_by).parquet(path)
+
+
 def upsert(
     updates: DataFrame,
     path: str,
@@ -67,12 +73,11 @@ def upsert(
     updates.write.mode("overwrite").parquet(f"{staging}/updates")
     staged = spark.read.schema(updates.schema).parquet(f"{staging}/updates")
     if not files.has_table(spark, path):
-        _partitioned_writer(staged, partition_by).parquet(path)
+        _write_partitions(staged, path, partition_by)
         files.remove(spark, f"{staging}/updates")
         return
-    current = spark.read.schema(updates.schema).parquet(path)
-    if partition_by:
-        current = in_touched_partitions(current, staged.select(partition_by).distinct(), partition_by)
+    current = spark.read.schema(updates.schema).parquet(path) if not partition_by else stored_rows(
+        spark, path, staged.select(partition_by).distinct(), partition_by, updates.schema)
     kept = current.select(*cols).join(staged.select(*key), list(key), "left_anti").select(*cols)
     replace_partitions(kept.unionByName(staged), path, partition_by, staging)
     files.remove(spark, f"{staging}/updates")  # written by this call and no longer read
@@ -100,9 +105,9 @@ def accumulate(
     parts.write.mode("overwrite").parquet(f"{staging}/updates")
     new = spark.read.schema(parts.schema).parquet(f"{staging}/updates")
     if files.has_table(spark, path):
-        stored = spark.read.schema(parts.schema).parquet(path).select(*parts.columns)
-        if partition_by:
-            stored = in_touched_partitions(stored, new.select(partition_by).distinct(), partition_by)
+        stored = spark.read.schema(parts.schema).parquet(path) if not partition_by else stored_rows(
+            spark, path, new.select(partition_by).distinct(), partition_by, parts.schema)
+        stored = stored.select(*parts.columns)
         seen = stored.select(*key, F.col(marker).alias("_seen"))
         new = new.join(seen, list(key), "left").filter(F.col("_seen").isNull() | (F.col(marker) > F.col("_seen"))).drop("_seen")
         new = stored.unionByName(new)
@@ -110,16 +115,24 @@ def accumulate(
     files.remove(spark, f"{staging}/updates")  # written by this call and no longer read
 
 
-def in_touched_partitions(current: DataFrame, touched: DataFrame, partition_by: str) -> DataFrame:
-    """The stored rows of the partitions listed in ``touched``.
+def stored_rows(
+    spark: SparkSession, path: str, touched: DataFrame, partition_by: str, schema: StructType | None = None
+) -> DataFrame:
+    """The rows of the table at ``path`` in the partitions listed in ``touched``.
 
-    A micro-batch touches a few hours, which go to the scan as literal partition
-    filters. A rebuild touches most of them; then the list stays on the cluster.
+    A micro-batch touches some hours. Only their folders are listed and read, however many
+    the table has. A rebuild may touch more than can be named; then the list stays on the cluster.
     """
+    reader = spark.read.schema(schema) if schema else spark.read
     few = [r[0] for r in touched.limit(PRUNED_PARTITIONS + 1).collect()]
-    if len(few) <= PRUNED_PARTITIONS:
-        return current.filter(F.col(partition_by).isin(few))
-    return current.join(touched, partition_by, "left_semi")
+    if len(few) > PRUNED_PARTITIONS:
+        return reader.parquet(path).join(touched, partition_by, "left_semi")
+    if any(type(value) is not int for value in few):  # the names of their folders may be written in other ways
+        return reader.parquet(path).filter(F.col(partition_by).isin(few))
+    folders = files.existing(spark, path, [f"{partition_by}={value}" for value in few])
+    if not folders:
+        return spark.createDataFrame([], schema or reader.parquet(path).schema)
+    return reader.option("basePath", path).parquet(*[f"{path}/{name}" for name in folders])
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: str | None, staging: str) -> None:
@@ -129,7 +142,8 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: str | None, sta
     If a run dies while it replaces partitions, some may be missing: the next run calls
     :func:`finish_replacement` with the same ``staging`` before it reads the table.
     """
-    rows.write.mode("overwrite").parquet(f"{staging}/merged")
+    with adaptive_execution(rows.sparkSession):
+        rows.write.mode("overwrite").parquet(f"{staging}/merged")
     finish_replacement(rows.sparkSession, path, partition_by, staging)
 
 
@@ -137,7 +151,7 @@ def finish_replacement(spark: SparkSession, path: str, partition_by: str | None,
     """Write the partitions that a run with this ``staging`` prepared; nothing if it left none."""
     prepared = f"{staging}/merged"
     if files.is_finished(spark, prepared):
-        _partitioned_writer(spark.read.parquet(prepared), partition_by).parquet(path)
+        _write_partitions(spark.read.parquet(prepared), path, partition_by)
         files.remove(spark, prepared)  # written by ``replace_partitions`` and no longer read
 
 

@@ -45,8 +45,7 @@ def _merge_revisions(spark: SparkSession, revisions: DataFrame, paths: RollupPat
     merged = new = keyed.hour_partition(candles.final_candles(revisions))
     changed = new
     if files.has_table(spark, paths.minutes):
-        stored = keyed.in_touched_partitions(
-            spark.read.schema(new.schema).parquet(paths.minutes), new.select("part_hour").distinct(), "part_hour")
+        stored = keyed.stored_rows(spark, paths.minutes, new.select("part_hour").distinct(), "part_hour", new.schema)
         of_key = stored.join(new.select(*CANDLE_KEY), CANDLE_KEY, "left_semi").select(*new.columns)
         merged = keyed.hour_partition(candles.final_candles(of_key.unionByName(new)))
         changed = merged.subtract(of_key)
@@ -65,16 +64,16 @@ def _roll_up(finer: DataFrame, touched: DataFrame, size: str, partition: str, fo
 
 def refresh_rollups(spark: SparkSession, changes: DataFrame, paths: RollupPaths) -> None:
     """Roll up the hours in ``changes`` (``symbol, hour``) again, and their days."""
-    minutes = keyed.in_touched_partitions(
-        spark.read.parquet(paths.minutes), changes.select(_number("hour", "yyyyMMddHH").alias("part_hour")).distinct(), "part_hour")
+    minutes = keyed.stored_rows(
+        spark, paths.minutes, changes.select(_number("hour", "yyyyMMddHH").alias("part_hour")).distinct(), "part_hour")
     of_hour = F.date_trunc("hour", "window_start")
     minutes = minutes.filter(candles.is_minute_candle(minutes)).withColumn("hour", of_hour).join(changes, ["symbol", "hour"], "left_semi")
     hours = _roll_up(minutes.drop("hour"), changes.withColumnRenamed("hour", "window_start"), "1 hour", "part_day", "yyyyMMdd")
     keyed.upsert(hours, paths.hours, CANDLE_KEY, "part_day", f"{paths.staging}/hours")
 
     days = changes.select("symbol", F.date_trunc("day", "hour").alias("window_start")).distinct()
-    stored = keyed.in_touched_partitions(
-        spark.read.parquet(paths.hours), days.select(_number("window_start", "yyyyMMdd").alias("part_day")).distinct(), "part_day")
+    stored = keyed.stored_rows(
+        spark, paths.hours, days.select(_number("window_start", "yyyyMMdd").alias("part_day")).distinct(), "part_day")
     day = _roll_up(stored.filter("minutes > 0").drop("part_day"), days, "1 day", "part_month", "yyyyMM")
     keyed.upsert(day, paths.days, CANDLE_KEY, "part_month", f"{paths.staging}/days")
 

@@ -105,6 +105,22 @@ def test_an_upsert_that_touches_many_partitions_equals_one_that_names_them(spark
     assert tables[0] == tables[1] and len(tables[0]) == 9
 
 
+def test_an_upsert_lists_touched_hours_only_and_gathers_each_in_one_file(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = keyed.hour_partition(spark.createDataFrame([_candle(i, 1.0) for i in range(240)], CANDLE_SCHEMA))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in a stream's session
+    try:
+        keyed.upsert(rows.repartition(8), path, ["symbol", "window_start"], "part_hour", staging=f"{path}-staging")
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "false"
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(list((tmp_path / "table").glob("*/*.parquet"))) == len(list((tmp_path / "table").glob("part_hour=*"))) == 4
+    touched = rows.limit(0).select("part_hour").union(rows.agg({"part_hour": "max"})).union(spark.range(1))  # hour 0 isn't stored
+    stored = keyed.stored_rows(spark, path, touched, "part_hour", rows.schema)
+    assert len(stored.inputFiles()) == 1 and stored.count() == 60
+
+
 def test_gaps_of_centuries_are_filled_day_by_day(spark):
     late = dt.datetime(2074, 1, 1, tzinfo=dt.timezone.utc)
     rows = [_candle(0, 2.0), _candle(2, 3.0), (late, late + dt.timedelta(minutes=1), "A", 1.0, 1.0, 1.0, 1.0, 1)]
